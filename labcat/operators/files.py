@@ -24,15 +24,17 @@ def _parent_of(path: Column) -> Column:
     return F.substring(path, F.lit(1), F.length(path) - F.length(tail) - 1)
 
 
-def objects_below(roots: DataFrame, inventory: DataFrame, max_depth: int) -> DataFrame:
+def objects_below(roots: DataFrame, inventory: DataFrame, max_depth: int, strip_trailing: bool = True) -> DataFrame:
     """Objects up to ``max_depth`` segments below each distinct ``root`` of ``roots``.
 
     Returns ``root, path, parent, name, is_dir, size, rel_depth``. A root may
     name a bucket, a top-level folder (the usual case, joined on the
-    inventory's own root) or a deeper folder.
+    inventory's own root) or a deeper folder. With ``strip_trailing`` false a
+    root ending in '/' is taken literally, so only paths with an empty
+    segment after it could match.
     """
     r = (roots.select("root").where(F.col("root").isNotNull()).distinct()
-         .withColumn("rn", F.regexp_replace("root", "/+$", ""))
+         .withColumn("rn", F.regexp_replace("root", "/+$", "") if strip_trailing else F.col("root"))
          .withColumn("k", F.size(F.split(F.regexp_extract("rn", r"^[^:]*://(.*)$", 1), "/")) - 1))
     inv = inventory.select("path", "parent", "name", "is_dir", "size", "root", "depth",
                            F.concat(F.col("scheme"), F.lit("://"), F.col("bucket")).alias("bucket_root"))

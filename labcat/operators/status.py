@@ -93,7 +93,11 @@ def ephys_flags(sessions: DataFrame, sorted_pick: DataFrame, surface_pick: DataF
 
 def session_status(sessions: DataFrame, acq_index: DataFrame, raw_pick: DataFrame, surface_pick: DataFrame,
                    uploads: DataFrame, videos: DataFrame, ephys: DataFrame) -> DataFrame:
-    """One row per ephys session: acquisition id, raw and surface asset ids and 0/1 flags."""
+    """One row per ephys session: acquisition id, raw and surface asset ids and 0/1 flags.
+
+    The session's ``subject`` and ``session_date`` follow the status columns,
+    so that incremental refreshes can replace whole recording days.
+    """
     acq = acq_index.select("subject", "session_date", "idx", F.col("acquisition_id"))
     s = sessions.where("is_ephys").select(F.col("session_id").alias("sid"), "subject", "session_date", "idx")
     j = (s.join(acq, ["subject", "session_date", "idx"], "left")
@@ -117,12 +121,13 @@ def session_status(sessions: DataFrame, acq_index: DataFrame, raw_pick: DataFram
         F.col("is_surface_channels_sorted").cast("int").alias("is_surface_channels_sorted"),
         flag("is_annotated"), flag("is_dlc_eye"), flag("is_facemap"), flag("is_gamma_encoding"),
         flag("is_LPFaceParts"), flag("is_session_json"), flag("is_rig_json"),
+        F.col("subject"), F.col("session_date"),
     )
 
 
 def order_status(status: DataFrame) -> DataFrame:
     """Newest date first, then by acquisition id, as the status table is written."""
-    return status.orderBy(F.col("date").desc(), F.col("session_id"))
+    return status.orderBy(F.col("date").desc(), F.col("session_id")).select(*STATUS_COLUMNS)
 
 
 def write_status(status: DataFrame, path: str) -> None:
