@@ -71,8 +71,9 @@ def raw_listing_by_root(roots: DataFrame, inventory: DataFrame) -> DataFrame:
            .select("root", F.col("path").alias("parent")))
     d3 = below.where(F.col("rel_depth") == 3).join(eph, ["root", "parent"], "left_semi")
     d1 = below.where((F.col("rel_depth") == 1) & ~F.col("is_dir"))
-    return d1.unionByName(d2).unionByName(d3).select("root", "path", "name", F.col("rel_depth").alias("depth"),
-                                                     "is_dir", "size")
+    return (d1.unionByName(d2).unionByName(d3)
+            .select("root", "path", "name", F.col("rel_depth").alias("depth"), "is_dir", "size")
+            .dropDuplicates(["root", "path"]))
 
 
 def raw_file_listing(raw_pick: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -111,7 +112,8 @@ def result_file_listing(picks: DataFrame, keyed: DataFrame, inventory: DataFrame
     roots = picks.join(keyed.select("asset_id", "result_root"), "asset_id", "inner")
     children = inventory.where(F.col("depth") == 1).select("parent", "path", "is_dir", "size")
     return (roots.join(children, roots.result_root == children.parent, "inner")
-            .select("session_id", "process", "asset_id", "path", "is_dir", "size"))
+            .select("session_id", "process", "asset_id", "path", "is_dir", "size")
+            .dropDuplicates(["session_id", "process", "path"]))
 
 
 def pose_prediction_files(lp_picks: DataFrame, keyed: DataFrame, sessions: DataFrame, inventory: DataFrame,
@@ -201,7 +203,8 @@ def stimulus_files(inventory: DataFrame, cfg: CatalogConfig = DEFAULT_CONFIG) ->
         F.regexp_extract("name", _STIM, 1).alias("task"), F.regexp_extract("name", _STIM, 2).alias("who"),
         F.try_to_date(F.regexp_extract("name", _STIM, 3), "yyyyMMdd").alias("session_date"),
         F.regexp_extract("name", _STIM, 4).alias("hhmmss"))
-    f = f.where(((F.col("who") == F.col("folder")) | (F.col("who") == "test")) & F.col("session_date").isNotNull())
+    f = (f.where(((F.col("who") == F.col("folder")) | (F.col("who") == "test")) & F.col("session_date").isNotNull())
+         .dropDuplicates(["path"]))
     f = f.withColumn("subject", F.col("folder").cast("bigint")).withColumn("is_test", F.col("who") == "test")
     f = f.withColumn("is_task", F.col("task").contains("DynamicRouting"))
     w = Window.partitionBy("subject", "session_date", "is_task").orderBy(
@@ -220,7 +223,7 @@ def subject_folders(inventory: DataFrame, cfg: CatalogConfig = DEFAULT_CONFIG) -
         denied = denied | F.col("name").contains(tok)
     subj = F.regexp_extract("name", r"(?:^|\D)(\d{6})(?:\D|$)", 1)
     kept = (inventory.where(F.col("is_dir") & (F.col("parent") == cfg.behavior_repo))
-            .where(~denied & (subj != "")).select(subj.cast("bigint").alias("subject"), "path"))
+            .where(~denied & (subj != "")).select(subj.cast("bigint").alias("subject"), "path").distinct())
     n = kept.groupBy("subject").agg(F.count(F.lit(1)).alias("n"))
     return kept.join(n, "subject").select("subject", "path", (F.col("n") > 1).alias("conflict"))
 

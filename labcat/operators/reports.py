@@ -68,7 +68,8 @@ def storage_by_asset_kind(keyed: DataFrame, inventory: DataFrame) -> DataFrame:
                      F.when(F.col("is_sorted"), F.lit("sorted")).when(F.col("is_raw"), F.lit("raw"))
                      .otherwise(F.lit("other")).alias("class"),
                      F.when(F.col("is_raw"), F.col("source_root")).otherwise(F.col("result_root")).alias("root"))
-    files = objects_below(a.select("root"), inventory.where(~F.col("is_dir")), 1 << 20, strip_trailing=False)
+    files = (objects_below(a.select("root"), inventory.where(~F.col("is_dir")), 1 << 20, strip_trailing=False)
+             .dropDuplicates(["root", "path"]))
     per_root = files.groupBy("root").agg(F.count(F.lit(1)).alias("n_files"),
                                          F.sum(F.coalesce(F.col("size"), F.lit(0))).alias("bytes"))
     j = a.join(per_root, "root", "left")

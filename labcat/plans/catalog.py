@@ -17,7 +17,7 @@ from labcat.operators import training as TR
 from labcat.functions.keys import with_session_key
 from labcat.plans.context import Catalog
 from labcat.sources.manifest import MANIFEST_INGEST_COLUMNS
-from labcat.sources.objects import INVENTORY_COLUMNS
+from labcat.sources.objects import INVENTORY_COLUMNS, object_inventory
 
 
 # status ---------------------------------------------------------------------
@@ -197,7 +197,7 @@ def unregistered_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 # files ---------------------------------------------------------------------------
 def object_inventory_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return Catalog(spark, root).inventory.select(*INVENTORY_COLUMNS)
+    return object_inventory(Catalog(spark, root).t.object_listing).select(*INVENTORY_COLUMNS)
 
 
 def raw_file_listing(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from labcat.operators import registry as R
 from labcat.operators import status as ST
 from labcat.operators import training as TR
 from labcat.sources.manifest import manifest_ingest
-from labcat.sources.objects import object_inventory
+from labcat.sources.objects import annotate_objects
 from labcat.sources.sheets import normalize_sheets
 from labcat.session import scratch_path
 from labcat.sources.tables import Tables
@@ -126,7 +126,7 @@ class Catalog:
     # files ------------------------------------------------------------------
     @cached_property
     def inventory(self) -> DataFrame:
-        return object_inventory(self.t.object_listing)
+        return annotate_objects(self.t.object_listing)
 
     @cached_property
     def raw_listing(self) -> DataFrame:

@@ -1,0 +1,14 @@
+"""Reference SQL (DuckDB dialect) that states what some jobs return, kept beside the jobs.
+
+Each ``sql/<job>.sql`` file reads the snapshot tables as views named after
+them. Tests compare the Spark jobs with these statements.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    folder = resources.files("labcat.plans") / "sql"
+    return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}

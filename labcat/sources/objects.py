@@ -10,6 +10,18 @@ from labcat.functions.paths import bucket, depth_below_root, scheme, storage_roo
 INVENTORY_COLUMNS = ["path", "scheme", "bucket", "root", "depth", "is_dir", "size"]
 
 
+def annotate_objects(listing: DataFrame) -> DataFrame:
+    """Every listing row with ``scheme``, ``bucket``, ``root`` and ``depth`` added (repeats kept).
+
+    Consumers filter by root and depth first and drop repeated rows only
+    after that, so the full listing is never shuffled just to deduplicate it.
+    """
+    p = F.col("path")
+    return listing.select("path", scheme(p).alias("scheme"), bucket(p).alias("bucket"),
+                          storage_root(p).alias("root"), depth_below_root(p).alias("depth"),
+                          "is_dir", "size", "parent", "name")
+
+
 def object_inventory(listing: DataFrame) -> DataFrame:
     """Distinct paths of a listing with ``scheme``, ``bucket``, ``root`` and ``depth`` added.
 
