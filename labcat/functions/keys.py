@@ -41,8 +41,9 @@ def _nonempty(c: Column) -> Column:
 
 
 def hms(digits6: Column) -> Column:
-    """``HHmmss`` digits as ``HH:mm:ss``."""
-    return F.concat_ws(":", F.substring(digits6, 1, 2), F.substring(digits6, 3, 2), F.substring(digits6, 5, 2))
+    """``HHmmss`` digits as ``HH:mm:ss`` (null stays null)."""
+    return F.when(digits6.isNotNull(), F.concat_ws(":", F.substring(digits6, 1, 2), F.substring(digits6, 3, 2),
+                                                   F.substring(digits6, 5, 2)))
 
 
 def print_session_id(subject: Column, session_date: Column, idx: Column) -> Column:
