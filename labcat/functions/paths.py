@@ -32,8 +32,12 @@ def scheme(path: Column) -> Column:
 
 
 def _key(path: Column) -> Column:
-    """Everything after ``<scheme>://``."""
-    return F.regexp_extract(path, r"^[^:]*://(.*)$", 1)
+    """Everything after the first ``<scheme>://``."""
+    return F.substr(path, F.instr(path, "://") + 3)
+
+
+def _slashes(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("/"), F.lit("")))
 
 
 def bucket(path: Column) -> Column:
@@ -43,17 +47,19 @@ def bucket(path: Column) -> Column:
 def storage_root(path: Column) -> Column:
     """``<scheme>://<bucket>/<first key segment>``; a path without key segments is its own root."""
     key = _key(path)
-    parts = F.split(key, "/", 3)
-    return F.when(F.size(parts) >= 2,
-                  F.concat(scheme(path), F.lit("://"), parts[0], F.lit("/"), parts[1])).otherwise(path)
+    return F.when(F.instr(key, "/") > 0,
+                  F.concat(scheme(path), F.lit("://"), F.substring_index(key, "/", 2))).otherwise(path)
+
+
+def key_segments(path: Column) -> Column:
+    """Number of '/'-separated segments after ``<scheme>://<bucket>``."""
+    return _slashes(_key(path)).cast("int")
 
 
 def depth_below_root(path: Column) -> Column:
     """Number of '/'-separated segments after the storage root (0 for the root itself)."""
-    key = _key(path)
-    n = F.size(F.split(key, "/"))
-    return F.greatest(n - 2, F.lit(0)).cast("int")
+    return F.greatest(key_segments(path) - 1, F.lit(0)).cast("int")
 
 
 def segment_count(path: Column) -> Column:
-    return F.size(F.split(path, "/")).cast("int")
+    return (_slashes(path) + 1).cast("int")

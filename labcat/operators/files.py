@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from labcat.config import DEFAULT_CONFIG, CatalogConfig
 from labcat.functions.keys import with_session_key
-from labcat.functions.paths import first_token, stem, storage_root, suffix
+from labcat.functions.paths import bucket, first_token, key_segments, scheme, stem, storage_root, suffix
+from labcat.session import write_and_read
 
 VIDEO_SUFFIXES = [".mp4", ".avi", ".wmv", ".mov"]
 
@@ -28,34 +29,41 @@ def objects_below(roots: DataFrame, inventory: DataFrame, max_depth: int, strip_
     """Objects up to ``max_depth`` segments below each distinct ``root`` of ``roots``.
 
     Returns ``root, path, parent, name, is_dir, size, rel_depth``. A root may
-    name a bucket, a top-level folder (the usual case, joined on the
-    inventory's own root) or a deeper folder. With ``strip_trailing`` false a
-    root ending in '/' is taken literally, so only paths with an empty
-    segment after it could match.
+    name a top-level folder (the usual case, joined on the inventory's own
+    root after a depth filter), a bucket, or a deeper folder; only the kinds
+    present among the (small) root table are planned. With
+    ``strip_trailing`` false a root ending in '/' is taken literally.
     """
     r = (roots.select("root").where(F.col("root").isNotNull()).distinct()
          .withColumn("rn", F.regexp_replace("root", "/+$", "") if strip_trailing else F.col("root"))
-         .withColumn("k", F.size(F.split(F.regexp_extract("rn", r"^[^:]*://(.*)$", 1), "/")) - 1))
-    inv = inventory.select("path", "parent", "name", "is_dir", "size", "root", "depth",
-                           F.concat(F.col("scheme"), F.lit("://"), F.col("bucket")).alias("bucket_root"))
+         .withColumn("k", key_segments(F.col("rn"))))
+    kinds = {row["kind"] for row in r.select(F.least(F.col("k"), F.lit(2)).alias("kind")).distinct().collect()}
+    inv = inventory.select("path", "parent", "name", "is_dir", "size", F.col("root").alias("inv_root"), "depth")
     cols = ["root", "path", "parent", "name", "is_dir", "size", "rel_depth"]
-    inv1 = inv.where((F.col("depth") >= 1) & (F.col("depth") <= max_depth)).withColumnRenamed("root", "inv_root")
-    top = (r.where(F.col("k") == 1)
-           .join(inv1, F.col("rn") == F.col("inv_root"), "inner")
-           .withColumn("rel_depth", F.col("depth")).select(*cols))
-    keysegs = F.when(F.col("path") == F.col("bucket_root"), F.lit(0)).otherwise(F.col("depth") + 1)
-    inv0 = (inv.withColumn("keysegs", keysegs)
-            .where((F.col("keysegs") >= 1) & (F.col("keysegs") <= max_depth)).withColumnRenamed("root", "inv_root"))
-    bucket_level = (r.where(F.col("k") == 0)
-                    .join(inv0, F.col("rn") == F.col("bucket_root"), "inner")
-                    .withColumn("rel_depth", F.col("keysegs")).select(*cols))
-    deep_r = r.where(F.col("k") >= 2).withColumn("sr", storage_root(F.col("rn")))
-    inv2 = inv.where(F.col("depth") >= 2).withColumnRenamed("root", "inv_root")
-    deep = (deep_r.join(inv2, F.col("sr") == F.col("inv_root"), "inner")
-            .where(F.col("path").startswith(F.concat(F.col("rn"), F.lit("/"))))
-            .withColumn("rel_depth", F.col("depth") + 1 - F.col("k"))
-            .where(F.col("rel_depth") <= max_depth).select(*cols))
-    return top.unionByName(bucket_level).unionByName(deep).withColumn("rel_depth", F.col("rel_depth").cast("int"))
+    parts = []
+    if 1 in kinds:
+        inv1 = inv.where((F.col("depth") >= 1) & (F.col("depth") <= max_depth))
+        parts.append(r.where(F.col("k") == 1).join(inv1, F.col("rn") == F.col("inv_root"), "inner")
+                     .withColumn("rel_depth", F.col("depth")).select(*cols))
+    if 0 in kinds:
+        inv0 = (inv.withColumn("keysegs", key_segments(F.col("path")))
+                .withColumn("bucket_root", F.concat(scheme(F.col("path")), F.lit("://"), bucket(F.col("path"))))
+                .where((F.col("keysegs") >= 1) & (F.col("keysegs") <= max_depth)))
+        parts.append(r.where(F.col("k") == 0).join(inv0, F.col("rn") == F.col("bucket_root"), "inner")
+                     .withColumn("rel_depth", F.col("keysegs")).select(*cols))
+    if 2 in kinds:
+        deep_r = r.where(F.col("k") >= 2).withColumn("sr", storage_root(F.col("rn")))
+        parts.append(deep_r.join(inv.where(F.col("depth") >= 2), F.col("sr") == F.col("inv_root"), "inner")
+                     .where(F.col("path").startswith(F.concat(F.col("rn"), F.lit("/"))))
+                     .withColumn("rel_depth", F.col("depth") + 1 - F.col("k"))
+                     .where(F.col("rel_depth") <= max_depth).select(*cols))
+    if not parts:
+        return inv.limit(0).select(F.lit(None).cast("string").alias("root"), "path", "parent", "name", "is_dir",
+                                   "size", F.lit(None).cast("int").alias("rel_depth"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("rel_depth", F.col("rel_depth").cast("int"))
 
 
 def raw_listing_by_root(roots: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -65,15 +73,14 @@ def raw_listing_by_root(roots: DataFrame, inventory: DataFrame) -> DataFrame:
     parent is a depth-2 directory whose name (before its first '.') holds
     ``ecephys``. Depth-1 directories are not listed.
     """
-    below = objects_below(roots, inventory, 3)
+    below = write_and_read(objects_below(roots, inventory, 3).dropDuplicates(["root", "path"]), "raw-below")
     d2 = below.where(F.col("rel_depth") == 2)
     eph = (d2.where(F.col("is_dir") & first_token(F.col("name")).contains("ecephys"))
            .select("root", F.col("path").alias("parent")))
     d3 = below.where(F.col("rel_depth") == 3).join(eph, ["root", "parent"], "left_semi")
     d1 = below.where((F.col("rel_depth") == 1) & ~F.col("is_dir"))
     return (d1.unionByName(d2).unionByName(d3)
-            .select("root", "path", "name", F.col("rel_depth").alias("depth"), "is_dir", "size")
-            .dropDuplicates(["root", "path"]))
+            .select("root", "path", "name", F.col("rel_depth").alias("depth"), "is_dir", "size"))
 
 
 def raw_file_listing(raw_pick: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from labcat.operators import training as TR
 from labcat.sources.manifest import manifest_ingest
 from labcat.sources.objects import annotate_objects
 from labcat.sources.sheets import normalize_sheets
-from labcat.session import scratch_path
+from labcat.session import write_and_read
 from labcat.sources.tables import Tables
 
 
@@ -34,9 +34,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     whole upstream plan, and the scan still gets column pruning and filter
     pushdown.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return write_and_read(df, name)
 
 
 class Catalog:

@@ -55,6 +55,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
 
 
+def write_and_read(df, name: str):
+    """Writes ``df`` to a fresh folder under the checkpoint folder and returns the table read back.
+
+    Used for intermediate tables that several later steps read: the written
+    table cuts the lineage and keeps later plans small.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _count():
     n = 0
     while True:
