@@ -139,7 +139,7 @@ def pose_prediction_files(lp_picks: DataFrame, keyed: DataFrame, sessions: DataF
     d1 = inventory.where(F.col("depth") == 1).select("parent", "path", "name")
     dirs = (r.join(d1, r.result_root == d1.parent, "inner").where(F.col("name").contains(F.col("tag")))
             .groupBy("session_id", "tag").agg(F.min("path").alias("d")))
-    cams = dirs.crossJoin(F.broadcast(dirs.sparkSession.createDataFrame([(c,) for c in cameras], "camera string")))
+    cams = dirs.select("session_id", "tag", "d", F.explode(F.array(*[F.lit(c) for c in cameras])).alias("camera"))
     cams = cams.withColumn("c", F.concat(F.col("d"), F.lit("/"), F.col("camera")))
     files = (inventory.where((F.col("depth") == 4) & F.col("name").endswith(".csv"))
              .select("path", "name", _parent_of(F.col("parent")).alias("gp")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labcat.config import DEFAULT_CONFIG, CatalogConfig
+from labcat.functions.times import trim_ws
 from labcat.sources.sheets import distinct_cells, pivot_columns
 
 _STAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
@@ -38,7 +39,7 @@ def training_session_list(normalized: DataFrame, cells: DataFrame, cfg: CatalogC
                  F.coalesce(F.max(F.when(F.col("column") == "task_version", F.col("value"))), F.lit("")).alias("task_version"),
                  F.max(F.when(F.col("column") == "ignore", F.col("value"))).alias("ignore")))
     nsb_subjects = (distinct_cells(cells).where(F.col("file").startswith(cfg.training_nsb_prefix))
-                    .select(F.lower(F.trim(F.col("sheet"))).alias("sheet")).where(F.col("sheet").rlike(r"^\d+$"))
+                    .select(F.lower(trim_ws(F.col("sheet"))).alias("sheet")).where(F.col("sheet").rlike(r"^\d+$"))
                     .distinct())
     first = wide.where(~F.col("nsb")).join(nsb_subjects, "sheet", "left_anti")
     kept = first.unionByName(wide.where(F.col("nsb")))
@@ -86,7 +87,8 @@ def tracking_sheet_import(cells: DataFrame, manifest: DataFrame, cfg: CatalogCon
                                      & (F.col("sheet") == cfg.tracking_sheet)))
     names = F.create_map(*[x for k, v in TRACKING_HEADERS.items() for x in (F.lit(k), F.lit(v))])
     headers = (c.where(F.col("row_pos") == 1)
-               .withColumn("field", F.try_element_at(names, F.lower(F.trim(F.col("value")))))
+               .withColumn("field", F.try_element_at(
+                   names, F.regexp_replace(F.lower(trim_ws(F.col("value"))), r"\s+", " ")))
                .where(F.col("field").isNotNull())
                .groupBy("file", "field").agg(F.min("col_pos").alias("col_pos")))
     vals = (c.where(F.col("row_pos") > 1).join(headers, ["file", "col_pos"], "inner")
