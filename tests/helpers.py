@@ -27,4 +27,4 @@ def assert_same_rows(spark_rows, other_rows):
     a, b = bag(spark_rows), bag(other_rows)
     only_a = a - b
     only_b = b - a
-    assert not only_a and not only_b, f"only in spark: {list(only_a)[:5]}; only in reference: {list(only_b)[:5]}"
+    assert not only_a and not only_b, f"only in spark: {list(only_a)[:5]}; only in SQL: {list(only_b)[:5]}"
