@@ -185,3 +185,30 @@ def nwb_export_requests(sessions: DataFrame, uploads: DataFrame, ephys: DataFram
            .join(sorted_pick.select("session_id", "asset_id"), "session_id", "inner")
            .select("session_id", F.lit("sorted").alias("mount"), "asset_id"))
     return raw.unionByName(srt).join(sessions.select("session_id"), "session_id", "left_semi")
+
+
+def append_to_ledger(ledger: DataFrame, appended: DataFrame) -> DataFrame:
+    """The whole ledger with appended ``(process, session_id, queue_pos)`` rows queued (null job).
+
+    Existing rows are returned unchanged; running the backlog again on the
+    result appends nothing.
+    """
+    job_type = ledger.schema["job"].dataType
+    new = appended.select("process", "session_id", "queue_pos", F.lit(None).cast(job_type).alias("job"))
+    return ledger.select("process", "session_id", "queue_pos", "job").unionByName(new)
+
+
+def merge_sorting_queue(ledger: DataFrame, merged_sorting: DataFrame) -> DataFrame:
+    """The whole ledger with its sorting rows replaced by an upserted sorting queue (queued jobs null)."""
+    job_type = ledger.schema["job"].dataType
+    stored = ledger.where(F.col("process") == "sorting").select("queue_pos", "job")
+    sorting = (merged_sorting.join(stored, "queue_pos", "left")
+               .select(F.lit("sorting").alias("process"), "session_id", "queue_pos",
+                       F.when(F.col("job_id").isNotNull(), F.col("job")).cast(job_type).alias("job")))
+    return ledger.where(F.col("process") != "sorting").select("process", "session_id", "queue_pos", "job") \
+        .unionByName(sorting)
+
+
+def write_ledger_snapshot(ledger: DataFrame, path: str) -> None:
+    """Writes a ledger as a new snapshot (Parquet has no in-place merge), rows in queue order per process."""
+    ledger.repartition("process").sortWithinPartitions("process", "queue_pos").write.mode("overwrite").parquet(path)
