@@ -66,14 +66,19 @@ def objects_below(roots: DataFrame, inventory: DataFrame, max_depth: int, strip_
     return out.withColumn("rel_depth", F.col("rel_depth").cast("int"))
 
 
-def raw_listing_by_root(roots: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The entries of each raw root that discovery looks at.
+def raw_objects_below(raw_pick: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Distinct objects up to three levels below every raw root, written once and read by later steps."""
+    roots = raw_pick.where(F.col("root").isNotNull()).select("root")
+    return write_and_read(objects_below(roots, inventory, 3).dropDuplicates(["root", "path"]), "raw-below")
+
+
+def raw_listing_by_root(below: DataFrame) -> DataFrame:
+    """The entries of each raw root that discovery looks at, from :func:`raw_objects_below`.
 
     Files at depth 1, every entry at depth 2, and entries at depth 3 whose
     parent is a depth-2 directory whose name (before its first '.') holds
     ``ecephys``. Depth-1 directories are not listed.
     """
-    below = write_and_read(objects_below(roots, inventory, 3).dropDuplicates(["root", "path"]), "raw-below")
     d2 = below.where(F.col("rel_depth") == 2)
     eph = (d2.where(F.col("is_dir") & first_token(F.col("name")).contains("ecephys"))
            .select("root", F.col("path").alias("parent")))
@@ -83,10 +88,10 @@ def raw_listing_by_root(roots: DataFrame, inventory: DataFrame) -> DataFrame:
             .select("root", "path", "name", F.col("rel_depth").alias("depth"), "is_dir", "size"))
 
 
-def raw_file_listing(raw_pick: DataFrame, inventory: DataFrame) -> DataFrame:
+def raw_file_listing(raw_pick: DataFrame, inventory: DataFrame, below: DataFrame | None = None) -> DataFrame:
     """Per session with a raw root: its listed entries, or one ``no_listing`` row when there are none."""
     picks = raw_pick.where(F.col("root").isNotNull()).select("session_id", "root")
-    listing = raw_listing_by_root(picks, inventory)
+    listing = raw_listing_by_root(below if below is not None else raw_objects_below(raw_pick, inventory))
     j = picks.join(listing, "root", "left")
     return j.select("session_id", "path", "name", "depth", "is_dir", "size",
                     F.when(F.col("path").isNull(), F.lit("no_listing")).alias("reason"))

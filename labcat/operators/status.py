@@ -19,16 +19,18 @@ def _false(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def upload_flags(sessions: DataFrame, raw_pick: DataFrame, listing: DataFrame, inventory: DataFrame) -> DataFrame:
+def upload_flags(sessions: DataFrame, raw_pick: DataFrame, listing: DataFrame, below: DataFrame) -> DataFrame:
     """``is_uploaded``, ``is_session_json`` and ``is_rig_json`` for every session, never null.
 
     Uploaded: the raw root resolves and, for ephys sessions, holds a direct
     child whose name starts with ``ecephys``. The metadata flags look at the
     session's raw file listing and do not depend on the upload flag.
+    ``below`` holds the objects under each raw root (``root, path, parent,
+    name, ...``), so the direct children need no second listing scan.
     """
     roots = raw_pick.where(F.col("root").isNotNull()).select("session_id", "root")
-    eph_children = (inventory.where(F.col("name").startswith("ecephys"))
-                    .select(F.col("parent").alias("root")).distinct())
+    eph_children = (below.where(F.col("name").startswith("ecephys") & (F.col("parent") == F.col("root")))
+                    .select("root").distinct())
     has_eph = roots.join(eph_children, "root", "left_semi").select("session_id", F.lit(True).alias("has_eph"))
     meta = (listing.where(F.col("path").isNotNull()).groupBy("session_id").agg(
         F.bool_or(F.col("name").isin("session.json", "acquisition.json")).alias("is_session_json"),

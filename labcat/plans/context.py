@@ -126,9 +126,13 @@ class Catalog:
     def inventory(self) -> DataFrame:
         return annotate_objects(self.t.object_listing)
 
+    @cached_property
+    def raw_below(self) -> DataFrame:
+        return FL.raw_objects_below(self.raw_pick, self.inventory)
+
     @cached_property
     def raw_listing(self) -> DataFrame:
-        return materialize(FL.raw_file_listing(self.raw_pick, self.inventory), "raw_listing")
+        return materialize(FL.raw_file_listing(self.raw_pick, self.inventory, self.raw_below), "raw_listing")
 
     @cached_property
     def file_roles(self) -> DataFrame:
@@ -137,7 +141,7 @@ class Catalog:
     # flags ------------------------------------------------------------------
     @cached_property
     def upload_flags(self) -> DataFrame:
-        return ST.upload_flags(self.registry, self.raw_pick, self.raw_listing, self.inventory)
+        return ST.upload_flags(self.registry, self.raw_pick, self.raw_listing, self.raw_below)
 
     @cached_property
     def video_flags(self) -> DataFrame:
