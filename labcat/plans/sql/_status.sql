@@ -4,18 +4,22 @@ sm AS (
   FROM reg s JOIN vi ON vi.subject = s.subject AND vi.session_date = s.session_date AND vi.idx = s.idx),
 raw_pick AS (
   SELECT session_id, arg_max(asset_id, (starts_with(name, 'ecephys'), created, asset_id)) AS asset_id,
+         arg_max(name, (starts_with(name, 'ecephys'), created, asset_id)) AS name,
+         arg_max(created, (starts_with(name, 'ecephys'), created, asset_id)) AS created,
          arg_max(source_root, (starts_with(name, 'ecephys'), created, asset_id)) AS root
   FROM sm WHERE is_raw GROUP BY session_id),
 sorted_pick AS (
   SELECT session_id FROM sm
   WHERE is_sorted AND sorter = 'kilosort2_5' AND NOT coalesce(is_sorting_analyzer, false) GROUP BY session_id),
 surface_day AS (
-  SELECT subject, session_date, arg_max(asset_id, (created, asset_id)) AS asset_id
+  SELECT subject, session_date, arg_max(asset_id, (created, asset_id)) AS asset_id,
+         arg_max(source_root, (created, asset_id)) AS root
   FROM vi WHERE idx = 1 AND is_raw GROUP BY subject, session_date),
 procs AS (SELECT * FROM (VALUES ('dlc_eye'), ('dlc_side'), ('dlc_face'), ('facemap'), ('GammaEncoding'),
                                 ('LPFaceParts'), ('LFP_Subsampled')) t(process)),
 proc_pick AS (
   SELECT sm.session_id, procs.process, arg_max(sm.asset_id, (sm.created, sm.asset_id)) AS asset_id,
+         arg_max(sm.name, (sm.created, sm.asset_id)) AS name, max(sm.created) AS created,
          arg_max(sm.provenance, (sm.created, sm.asset_id)) AS provenance
   FROM sm JOIN procs ON contains(sm.name, procs.process) GROUP BY sm.session_id, procs.process),
 own_acq AS (
@@ -37,7 +41,7 @@ below AS (
 eph_dirs AS (
   SELECT root, path FROM below WHERE rel_depth = 2 AND is_dir AND contains(split_part(name, '.', 1), 'ecephys')),
 listed AS (
-  SELECT b.root, b.path, b.name FROM below b
+  SELECT b.root, b.path, b.name, b.rel_depth, b.is_dir FROM below b
   WHERE (b.rel_depth = 1 AND NOT b.is_dir) OR b.rel_depth = 2
      OR (b.rel_depth = 3 AND EXISTS (SELECT 1 FROM eph_dirs e WHERE e.root = b.root AND e.path = b.parent))),
 meta AS (
@@ -48,6 +52,8 @@ flags AS (
   SELECT s.session_id, s.subject, s.session_date, s.idx, s.is_ephys,
     coalesce(rp.root IS NOT NULL AND (NOT s.is_ephys OR EXISTS (
         SELECT 1 FROM obj o WHERE o.parent = rp.root AND starts_with(o.name, 'ecephys'))), false) AS is_uploaded,
+    EXISTS (SELECT 1 FROM proc_pick q WHERE q.session_id = s.session_id AND q.process = 'dlc_side') AS has_side,
+    EXISTS (SELECT 1 FROM proc_pick q WHERE q.session_id = s.session_id AND q.process = 'dlc_face') AS has_face,
     coalesce(m.sj, false) AS is_session_json, coalesce(m.rj, false) AS is_rig_json,
     CASE WHEN NOT s.is_sync THEN false
          ELSE coalesce(CASE WHEN json_valid(s.session_kwargs) THEN TRY_CAST(json_extract(s.session_kwargs, '$.is_video') AS BOOLEAN) END,
