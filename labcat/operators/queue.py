@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labcat.config import DEFAULT_CONFIG, CatalogConfig
 from labcat.functions.keys import print_session_id
+from labcat.functions.numbering import sequential_positions
 from labcat.functions.times import epoch_to_utc
 
 
@@ -51,10 +52,11 @@ def enqueue_backlog(backlog: DataFrame, ingested_ledger: DataFrame) -> DataFrame
     present = ingested_ledger.select("process", F.col("canonical_session_id").alias("session_id")).distinct()
     new = backlog.where(F.col("process") != "sorting").join(present, ["process", "session_id"], "left_anti")
     last = ingested_ledger.groupBy("process").agg(F.max("queue_pos").alias("last_pos"))
-    w = Window.partitionBy("process").orderBy("session_date", "session_id")
-    return (new.join(last, "process", "left")
+    numbered = sequential_positions(new.select("process", "session_id", "session_date"),
+                                    ["session_date", "session_id"], ["process"], name="n")
+    return (numbered.join(last, "process", "left")
             .select("process", "session_id",
-                    (F.coalesce(F.col("last_pos"), F.lit(0)) + F.row_number().over(w)).cast("bigint").alias("queue_pos")))
+                    (F.coalesce(F.col("last_pos"), F.lit(0)) + F.col("n")).cast("bigint").alias("queue_pos")))
 
 
 def pending_runs(refreshed: DataFrame, errors: DataFrame, rerun_all: bool = False, rerun_errored: bool = True) -> DataFrame:
@@ -169,9 +171,9 @@ def upsert_sorting_queue(ingested_ledger: DataFrame, changes: DataFrame) -> Data
     new = (ch.join(led.select("canonical_session_id").where(F.col("canonical_session_id").isNotNull()).distinct(),
                    "canonical_session_id", "left_anti")
            .crossJoin(F.broadcast(last)))  # one row: the last position
-    w = Window.orderBy("canonical_session_id")
-    appended = new.select(F.col("canonical_session_id").alias("session_id"),
-                          (F.coalesce(F.col("last_pos"), F.lit(0)) + F.row_number().over(w)).cast("bigint").alias("queue_pos"),
+    numbered = sequential_positions(new, ["canonical_session_id"], name="n")
+    appended = numbered.select(F.col("canonical_session_id").alias("session_id"),
+                          (F.coalesce(F.col("last_pos"), F.lit(0)) + F.col("n")).cast("bigint").alias("queue_pos"),
                           F.lit(None).cast("string").alias("job_id"), F.lit(None).cast("string").alias("state"))
     return kept.unionByName(appended)
 

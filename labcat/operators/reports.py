@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labcat.functions.times import epoch_to_utc
+from labcat.functions.paths import key_segments
 from labcat.operators.files import objects_below
 
 LETTERS = ["A", "B", "C", "D", "E", "F"]
@@ -68,10 +69,19 @@ def storage_by_asset_kind(keyed: DataFrame, inventory: DataFrame) -> DataFrame:
                      F.when(F.col("is_sorted"), F.lit("sorted")).when(F.col("is_raw"), F.lit("raw"))
                      .otherwise(F.lit("other")).alias("class"),
                      F.when(F.col("is_raw"), F.col("source_root")).otherwise(F.col("result_root")).alias("root"))
-    files = (objects_below(a.select("root"), inventory.where(~F.col("is_dir")), 1 << 20, strip_trailing=False)
-             .dropDuplicates(["root", "path"]))
-    per_root = files.groupBy("root").agg(F.count(F.lit(1)).alias("n_files"),
-                                         F.sum(F.coalesce(F.col("size"), F.lit(0))).alias("bytes"))
+    files = inventory.where(~F.col("is_dir")).dropDuplicates(["path"])
+    by_top = (files.where(F.col("depth") >= 1).groupBy(F.col("root").alias("top"))
+              .agg(F.count(F.lit(1)).alias("n_files"), F.sum(F.coalesce(F.col("size"), F.lit(0))).alias("bytes")))
+    roots = a.select("root").where(F.col("root").isNotNull()).distinct()
+    # Roots of one key segment (the usual '<scheme>://<bucket>/<id>') take per-root totals computed before any
+    # join; bucket-level or deeper roots fall back to a path-level join.
+    simple = roots.where(~F.col("root").endswith("/") & (key_segments(F.col("root")) == 1))
+    per_simple = simple.join(by_top, simple.root == by_top.top, "inner").select("root", "n_files", "bytes")
+    other = roots.join(simple, "root", "left_anti")
+    deep = (objects_below(other, files, 1 << 20, strip_trailing=False).dropDuplicates(["root", "path"])
+            .groupBy("root").agg(F.count(F.lit(1)).alias("n_files"),
+                                 F.sum(F.coalesce(F.col("size"), F.lit(0))).alias("bytes")))
+    per_root = per_simple.unionByName(deep)
     j = a.join(per_root, "root", "left")
     return (j.groupBy("class", F.year(epoch_to_utc(F.col("created"))).alias("year"))
             .agg(F.count_distinct("asset_id").alias("n_assets"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labcat.config import DEFAULT_CONFIG, CatalogConfig
+from labcat.functions.numbering import sequential_positions
 from labcat.functions.times import trim_ws
 from labcat.sources.sheets import distinct_cells, pivot_columns
 
@@ -125,10 +126,10 @@ def tracking_sheet_import(cells: DataFrame, manifest: DataFrame, cfg: CatalogCon
 def tracking_manifest_rows(imported: DataFrame, manifest: DataFrame, manifest_file: str) -> DataFrame:
     """New tracking rows as manifest entries (type ephys, project of the sheet), numbered after the manifest."""
     start = manifest.agg(F.coalesce(F.max("entry_pos"), F.lit(-1)).alias("m"))
-    w = Window.orderBy("file", "row_pos")
-    new = imported.where("is_new").crossJoin(F.broadcast(start))
+    new = sequential_positions(imported.where("is_new"), ["file", "row_pos"], name="n")
+    new = new.crossJoin(F.broadcast(start))  # start holds one row: the last entry position
     return new.select(
-        (F.col("m") + F.row_number().over(w)).alias("entry_pos"), F.lit(manifest_file).alias("manifest_file"),
+        (F.col("m") + F.col("n")).alias("entry_pos"), F.lit(manifest_file).alias("manifest_file"),
         F.lit("ephys").alias("session_type"), F.lit("DynamicRouting").alias("project"), "source_path",
         F.lit(None).cast("int").alias("idx"), F.col("day"), F.lit(None).cast("int").alias("ephys_day"),
         F.when(F.col("probe_letters_to_skip") != "",

@@ -28,3 +28,17 @@ def test_upsert_twice_is_stable(spark):
     merged = Q.merge_sorting_queue(led, once)
     twice = Q.upsert_sorting_queue(J.ledger_ingest(merged), changes)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_sequential_positions_match_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from labcat.functions.numbering import sequential_positions
+
+    df = spark.range(0, 2000).select((F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % 2003).alias("k"))
+    got = sequential_positions(df, ["k"], ["g"], partitions=7)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("k")).cast("bigint"))
+    assert got.select("g", "k", "pos").exceptAll(want).count() == 0 and got.count() == 2000
+    whole = sequential_positions(df, ["g", "k"], partitions=5)
+    assert sorted(r.pos for r in whole.collect()) == list(range(1, 2001))
