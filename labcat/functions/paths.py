@@ -31,35 +31,33 @@ def scheme(path: Column) -> Column:
     return F.substring_index(path, "://", 1)
 
 
-def _key(path: Column) -> Column:
-    """Everything after the first ``<scheme>://``."""
-    return F.substr(path, F.instr(path, "://") + 3)
+# Paths are full URIs, ``<scheme>://<bucket>/<key>``: split on '/' they give
+# ``<scheme>:``, '', bucket, then the key segments. Splitting on one character
+# and taking prefixes by count is much cheaper per row than regular
+# expressions or replacements over billions of listing rows.
 
-
-def _slashes(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit("/"), F.lit("")))
+def _pieces(path: Column) -> Column:
+    return F.size(F.split(path, "/"))
 
 
 def bucket(path: Column) -> Column:
-    return F.substring_index(_key(path), "/", 1)
+    return F.substring_index(F.substring_index(path, "/", 3), "/", -1)
 
 
 def storage_root(path: Column) -> Column:
     """``<scheme>://<bucket>/<first key segment>``; a path without key segments is its own root."""
-    key = _key(path)
-    return F.when(F.instr(key, "/") > 0,
-                  F.concat(scheme(path), F.lit("://"), F.substring_index(key, "/", 2))).otherwise(path)
+    return F.when(_pieces(path) >= 4, F.substring_index(path, "/", 4)).otherwise(path)
 
 
 def key_segments(path: Column) -> Column:
     """Number of '/'-separated segments after ``<scheme>://<bucket>``."""
-    return _slashes(_key(path)).cast("int")
+    return F.greatest(_pieces(path) - 3, F.lit(0)).cast("int")
 
 
 def depth_below_root(path: Column) -> Column:
     """Number of '/'-separated segments after the storage root (0 for the root itself)."""
-    return F.greatest(key_segments(path) - 1, F.lit(0)).cast("int")
+    return F.greatest(_pieces(path) - 4, F.lit(0)).cast("int")
 
 
 def segment_count(path: Column) -> Column:
-    return (_slashes(path) + 1).cast("int")
+    return _pieces(path).cast("int")
