@@ -21,17 +21,20 @@ def _in_sources(cfg: CatalogConfig):
     return F.col("file").startswith(cfg.training_prefix) | F.col("file").startswith(cfg.training_nsb_prefix)
 
 
-def training_session_list(normalized: DataFrame, cells: DataFrame, cfg: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
+def training_session_list(present: DataFrame, headers: DataFrame, cells: DataFrame,
+                          cfg: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
     """Training sessions from the per-subject sheets of both workbook sources.
 
     A subject with a sheet in the second source loses all its first-source
     rows. Rows ignored with exactly ``'1'`` and rows without a valid start
     time are dropped. The start column is the sheet's leftmost column whose
-    name holds ``start`` and ``date`` or ``time``.
+    name holds ``start`` and ``date`` or ``time``. ``present`` holds the
+    normalized cells that exist (see ``present_cells``) and ``headers`` the
+    winning columns.
     """
-    subj = normalized.where(_in_sources(cfg) & F.col("sheet").rlike(r"^\d+$")).withColumn("nsb", _source_flag(cfg))
-    start_cols = (subj.where(F.col("column").contains("start")
-                             & (F.col("column").contains("date") | F.col("column").contains("time")))
+    subj = present.where(_in_sources(cfg) & F.col("sheet").rlike(r"^\d+$")).withColumn("nsb", _source_flag(cfg))
+    start_cols = (headers.where(F.col("column").contains("start")
+                                & (F.col("column").contains("date") | F.col("column").contains("time")))
                   .groupBy("file", "sheet").agg(F.min_by("column", "col_pos").alias("start_col")))
     rows = subj.join(start_cols, ["file", "sheet"], "left")
     wide = (rows.groupBy("file", "sheet", "row_id", "nsb")
@@ -56,9 +59,12 @@ def training_session_list(normalized: DataFrame, cells: DataFrame, cfg: CatalogC
 ROSTER_FIELDS = ["alive", "genotype", "sex", "trainer", "birthdate"]
 
 
-def training_subject_roster(normalized: DataFrame, cfg: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The subject roster from the ``all_mice`` sheets; the second source wins per subject."""
-    roster = normalized.where(_in_sources(cfg) & (F.col("sheet") == "all_mice"))
+def training_subject_roster(present: DataFrame, cfg: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The subject roster from the ``all_mice`` sheets; the second source wins per subject.
+
+    ``present`` holds normalized cells (the full grid or only existing cells).
+    """
+    roster = present.where(_in_sources(cfg) & (F.col("sheet") == "all_mice"))
     wide = pivot_columns(roster, ["file", "row_id"], ["mouse_id"] + ROSTER_FIELDS)
     wide = (wide.where(F.col("mouse_id").rlike(r"^\d+$"))
             .withColumn("nsb", _source_flag(cfg))

@@ -21,7 +21,7 @@ from labcat.operators import status as ST
 from labcat.operators import training as TR
 from labcat.sources.manifest import manifest_ingest
 from labcat.sources.objects import annotate_objects
-from labcat.sources.sheets import normalize_sheets
+from labcat.sources.sheets import normalize_sheets, present_cells, sheet_headers
 from labcat.session import write_and_read
 from labcat.sources.tables import Tables
 
@@ -61,13 +61,21 @@ class Catalog:
     def normalized_sheets(self) -> DataFrame:
         return normalize_sheets(self.t.sheet_cells)
 
+    @cached_property
+    def sheet_headers(self) -> DataFrame:
+        return sheet_headers(self.t.sheet_cells)
+
+    @cached_property
+    def present_cells(self) -> DataFrame:
+        return present_cells(self.t.sheet_cells, self.sheet_headers)
+
     @cached_property
     def training_sessions(self) -> DataFrame:
-        return materialize(TR.training_session_list(self.normalized_sheets, self.t.sheet_cells, self.cfg), "training_sessions")
+        return TR.training_session_list(self.present_cells, self.sheet_headers, self.t.sheet_cells, self.cfg)
 
     @cached_property
     def roster(self) -> DataFrame:
-        return TR.training_subject_roster(self.normalized_sheets, self.cfg)
+        return TR.training_subject_roster(self.present_cells, self.cfg)
 
     @cached_property
     def registry(self) -> DataFrame:

@@ -25,6 +25,33 @@ def distinct_cells(cells: DataFrame) -> DataFrame:
     return cells.dropDuplicates(["file", "sheet", "row_pos", "col_pos"])
 
 
+def _workbook_cells(cells: DataFrame, file_suffix: str) -> DataFrame:
+    return (distinct_cells(cells).where(F.col("file").endswith(file_suffix))
+            .withColumn("sheet", F.lower(trim_ws(F.col("sheet")))))
+
+
+def sheet_headers(cells: DataFrame, file_suffix: str = ".xlsx") -> DataFrame:
+    """The winning column of every slugged header name: ``file, sheet, column, col_pos``."""
+    return (_workbook_cells(cells, file_suffix).where(F.col("row_pos") == 1)
+            .withColumn("column", slug(F.col("value")))
+            .where(F.col("column").isNotNull() & (F.col("column") != ""))
+            .groupBy("file", "sheet", "column")
+            .agg(F.min("col_pos").alias("col_pos")))
+
+
+def present_cells(cells: DataFrame, headers: DataFrame, file_suffix: str = ".xlsx") -> DataFrame:
+    """The cells that exist under a winning column, normalized like :func:`normalize_sheets`.
+
+    Jobs that pivot a few named columns and drop rows lacking them need no
+    rows-by-columns grid: absent cells are filled in by the pivot.
+    """
+    c = _workbook_cells(cells, file_suffix).where(F.col("row_pos") > 1)
+    v = trim_ws(F.col("value"))
+    return (c.join(headers, ["file", "sheet", "col_pos"], "inner")
+            .select("file", "sheet", (F.col("row_pos") - 1).cast("int").alias("row_id"), "column", "col_pos",
+                    F.when(F.col("value").isNull() | (v == "None"), F.lit("")).otherwise(v).alias("value")))
+
+
 def normalize_sheets(cells: DataFrame, file_suffix: str = ".xlsx") -> DataFrame:
     """One row per file, sheet, data row and winning column, with ``col_pos`` of that column kept.
 
@@ -32,13 +59,8 @@ def normalize_sheets(cells: DataFrame, file_suffix: str = ".xlsx") -> DataFrame:
     the leftmost wins; cells under losing or empty headers are dropped.
     Values are trimmed, and null, absent or ``None`` cells become ''.
     """
-    c = (distinct_cells(cells).where(F.col("file").endswith(file_suffix))
-         .withColumn("sheet", F.lower(trim_ws(F.col("sheet")))))
-    headers = (c.where(F.col("row_pos") == 1)
-               .withColumn("column", slug(F.col("value")))
-               .where(F.col("column").isNotNull() & (F.col("column") != ""))
-               .groupBy("file", "sheet", "column")
-               .agg(F.min("col_pos").alias("col_pos")))
+    c = _workbook_cells(cells, file_suffix)
+    headers = sheet_headers(cells, file_suffix)
     rows = c.where(F.col("row_pos") > 1).select("file", "sheet", "row_pos").distinct()
     grid = rows.join(headers, ["file", "sheet"], "inner")
     vals = c.where(F.col("row_pos") > 1).select("file", "sheet", "row_pos", "col_pos", "value")
