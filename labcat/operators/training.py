@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from labcat.config import DEFAULT_CONFIG, CatalogConfig
 from labcat.functions.numbering import sequential_positions
 from labcat.functions.times import trim_ws
-from labcat.sources.sheets import distinct_cells, pivot_columns
+from labcat.sources.sheets import pivot_columns
 
 _STAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
@@ -42,7 +42,7 @@ def training_session_list(present: DataFrame, headers: DataFrame, cells: DataFra
                  F.coalesce(F.max(F.when(F.col("column") == "rig_name", F.col("value"))), F.lit("")).alias("rig_name"),
                  F.coalesce(F.max(F.when(F.col("column") == "task_version", F.col("value"))), F.lit("")).alias("task_version"),
                  F.max(F.when(F.col("column") == "ignore", F.col("value"))).alias("ignore")))
-    nsb_subjects = (distinct_cells(cells).where(F.col("file").startswith(cfg.training_nsb_prefix))
+    nsb_subjects = (cells.where(F.col("file").startswith(cfg.training_nsb_prefix))
                     .select(F.lower(trim_ws(F.col("sheet"))).alias("sheet")).where(F.col("sheet").rlike(r"^\d+$"))
                     .distinct())
     first = wide.where(~F.col("nsb")).join(nsb_subjects, "sheet", "left_anti")
@@ -90,7 +90,7 @@ def tracking_sheet_import(cells: DataFrame, manifest: DataFrame, cfg: CatalogCon
     without a valid date or without probes are dropped. ``is_new`` marks rows
     whose source path is not yet listed (nor listed by an earlier row).
     """
-    c = (distinct_cells(cells).where(F.col("file").startswith(cfg.tracking_prefix)
+    c = (cells.where(F.col("file").startswith(cfg.tracking_prefix)
                                      & (F.col("sheet") == cfg.tracking_sheet)))
     names = F.create_map(*[x for k, v in TRACKING_HEADERS.items() for x in (F.lit(k), F.lit(v))])
     headers = (c.where(F.col("row_pos") == 1)

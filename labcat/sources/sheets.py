@@ -25,9 +25,15 @@ def distinct_cells(cells: DataFrame) -> DataFrame:
     return cells.dropDuplicates(["file", "sheet", "row_pos", "col_pos"])
 
 
-def _workbook_cells(cells: DataFrame, file_suffix: str) -> DataFrame:
-    return (distinct_cells(cells).where(F.col("file").endswith(file_suffix))
-            .withColumn("sheet", F.lower(trim_ws(F.col("sheet")))))
+def _workbook_cells(cells: DataFrame, file_suffix: str, dedupe: bool = False) -> DataFrame:
+    """Workbook cells with normalized sheet names.
+
+    Repeated cells are identical copies; only jobs that emit one row per cell
+    need ``dedupe`` (min/max pivots are unaffected by copies, so they skip the
+    shuffle it costs).
+    """
+    c = distinct_cells(cells) if dedupe else cells
+    return c.where(F.col("file").endswith(file_suffix)).withColumn("sheet", F.lower(trim_ws(F.col("sheet"))))
 
 
 def sheet_headers(cells: DataFrame, file_suffix: str = ".xlsx") -> DataFrame:
@@ -59,7 +65,7 @@ def normalize_sheets(cells: DataFrame, file_suffix: str = ".xlsx") -> DataFrame:
     the leftmost wins; cells under losing or empty headers are dropped.
     Values are trimmed, and null, absent or ``None`` cells become ''.
     """
-    c = _workbook_cells(cells, file_suffix)
+    c = _workbook_cells(cells, file_suffix, dedupe=True)
     headers = sheet_headers(cells, file_suffix)
     rows = c.where(F.col("row_pos") > 1).select("file", "sheet", "row_pos").distinct()
     grid = rows.join(headers, ["file", "sheet"], "inner")
