@@ -48,6 +48,11 @@ meta AS (
   SELECT p.session_id, bool_or(l.name IN ('session.json', 'acquisition.json')) AS sj,
          bool_or(l.name IN ('rig.json', 'instrument.json')) AS rj
   FROM raw_pick p JOIN listed l ON l.root = p.root GROUP BY p.session_id),
+roles AS (
+  SELECT p.session_id,
+         min(l.path) FILTER (WHERE contains(regexp_replace(l.name, '\.[^.]*$', ''), 'Behavior') AND contains(l.name, '.')
+                               AND '.' || split_part(l.name, '.', -1) IN ('.mp4', '.avi', '.wmv', '.mov')) AS behavior_video
+  FROM raw_pick p JOIN listed l ON l.root = p.root GROUP BY p.session_id),
 flags AS (
   SELECT s.session_id, s.subject, s.session_date, s.idx, s.is_ephys,
     coalesce(rp.root IS NOT NULL AND (NOT s.is_ephys OR EXISTS (
