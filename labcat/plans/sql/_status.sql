@@ -6,21 +6,21 @@ raw_pick AS (
   SELECT session_id, arg_max(asset_id, (starts_with(name, 'ecephys'), created, asset_id)) AS asset_id,
          arg_max(name, (starts_with(name, 'ecephys'), created, asset_id)) AS name,
          arg_max(created, (starts_with(name, 'ecephys'), created, asset_id)) AS created,
-         arg_max(source_root, (starts_with(name, 'ecephys'), created, asset_id)) AS root
+         arg_max_null(source_root, (starts_with(name, 'ecephys'), created, asset_id)) AS root
   FROM sm WHERE is_raw GROUP BY session_id),
 sorted_pick AS (
   SELECT session_id FROM sm
   WHERE is_sorted AND sorter = 'kilosort2_5' AND NOT coalesce(is_sorting_analyzer, false) GROUP BY session_id),
 surface_day AS (
   SELECT subject, session_date, arg_max(asset_id, (created, asset_id)) AS asset_id,
-         arg_max(source_root, (created, asset_id)) AS root
+         arg_max_null(source_root, (created, asset_id)) AS root
   FROM vi WHERE idx = 1 AND is_raw GROUP BY subject, session_date),
 procs AS (SELECT * FROM (VALUES ('dlc_eye'), ('dlc_side'), ('dlc_face'), ('facemap'), ('GammaEncoding'),
                                 ('LPFaceParts'), ('LFP_Subsampled')) t(process)),
 proc_pick AS (
   SELECT sm.session_id, procs.process, arg_max(sm.asset_id, (sm.created, sm.asset_id)) AS asset_id,
          arg_max(sm.name, (sm.created, sm.asset_id)) AS name, max(sm.created) AS created,
-         arg_max(sm.provenance, (sm.created, sm.asset_id)) AS provenance
+         arg_max_null(sm.provenance, (sm.created, sm.asset_id)) AS provenance
   FROM sm JOIN procs ON contains(sm.name, procs.process) GROUP BY sm.session_id, procs.process),
 own_acq AS (
   SELECT s.session_id, uix.subject, uix.session_date, uix.acq_time
