@@ -188,7 +188,7 @@ def annotation_files(sessions: DataFrame, inventory: DataFrame, cfg: CatalogConf
     ib = (inventory.where(F.col("path").startswith(ibl_prefix) & (F.col("name") == "ccf_channel_results.json"))
           .select("path", parts.alias("p"))
           .where((F.size("p") == 4) & F.col("p")[0].rlike(r"^\d+$"))
-          .select("path", F.col("p")[0].cast("bigint").alias("subject"), F.col("p")[1].alias("d"),
+          .select("path", F.col("p")[0].try_cast("bigint").alias("subject"), F.col("p")[1].alias("d"),
                   F.col("p")[2].alias("e"))
           .transform(lambda df: with_session_key(df, "d", prefix="d_"))
           .select("path", "subject", "d", "e", "d_session_date"))

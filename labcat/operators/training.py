@@ -52,7 +52,7 @@ def training_session_list(present: DataFrame, headers: DataFrame, cells: DataFra
     return (kept.where(~F.coalesce(F.col("ignore") == "1", F.lit(False)))
             .withColumn("start_time", start_time)
             .where(F.col("start_time").isNotNull())
-            .select(F.col("sheet").cast("bigint").alias("subject"), "nsb", "file", "row_id", "start_time",
+            .select(F.col("sheet").try_cast("bigint").alias("subject"), "nsb", "file", "row_id", "start_time",
                     F.to_date("start_time").alias("session_date"), "rig_name", "task_version"))
 
 
@@ -68,7 +68,7 @@ def training_subject_roster(present: DataFrame, cfg: CatalogConfig = DEFAULT_CON
     wide = pivot_columns(roster, ["file", "row_id"], ["mouse_id"] + ROSTER_FIELDS)
     wide = (wide.where(F.col("mouse_id").rlike(r"^\d+$"))
             .withColumn("nsb", _source_flag(cfg))
-            .withColumn("subject", F.col("mouse_id").cast("bigint")))
+            .withColumn("subject", F.col("mouse_id").try_cast("bigint")))
     best = (wide.groupBy("subject")
             .agg(F.min_by(F.struct("nsb", *ROSTER_FIELDS),
                           F.struct(~F.col("nsb"), F.col("file"), F.col("row_id"))).alias("r")))
@@ -113,7 +113,7 @@ def tracking_sheet_import(cells: DataFrame, manifest: DataFrame, cfg: CatalogCon
                  .when(F.col("substance").isNotNull(), F.lit("perturbation"))
                  .when(F.col("perturbation").isNotNull(), F.lit("unknown_type")))
     kept = kept.select(
-        "file", F.col("row_pos").cast("int").alias("row_pos"), F.col("mouse").cast("bigint").alias("subject"),
+        "file", F.col("row_pos").cast("int").alias("row_pos"), F.col("mouse").try_cast("bigint").alias("subject"),
         "session_date", "day",
         F.concat(F.lit(cfg.tracking_source_prefix), F.col("mouse"), F.lit("_"),
                  F.date_format("session_date", "yyyyMMdd")).alias("source_path"),
