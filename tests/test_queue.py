@@ -42,3 +42,15 @@ def test_sequential_positions_match_row_number(spark):
     assert got.select("g", "k", "pos").exceptAll(want).count() == 0 and got.count() == 2000
     whole = sequential_positions(df, ["g", "k"], partitions=5)
     assert sorted(r.pos for r in whole.collect()) == list(range(1, 2001))
+
+
+def test_scratch_tables_are_removed(spark):
+    import os
+
+    from labcat.session import remove_scratch, write_and_read
+
+    t = write_and_read(spark.range(10), "probe")
+    assert t.count() == 10
+    paths = [p for p in t.inputFiles()]
+    assert remove_scratch(spark) >= 1
+    assert not any(os.path.exists(p.replace("file:", "")) for p in paths)
