@@ -69,3 +69,49 @@ def subject_ages(sessions: DataFrame, acq_index: DataFrame, roster: DataFrame) -
     secs = F.timestamp_diff("SECOND", F.col("birthdate").cast("timestamp_ntz"), F.col("start"))
     return j.select("session_id", "subject", "start", "birthdate",
                     F.round(secs / 86400.0, 0).cast("int").alias("age_days"))
+
+
+def electrode_view(electrodes: DataFrame, electrode_groups: DataFrame) -> DataFrame:
+    """Electrode id, coordinates and region with its group's name, joined on session and group name."""
+    g = electrode_groups.select("session_id", F.col("name").alias("group"),
+                                F.col("location").alias("group_location"))
+    return (electrodes.join(g, ["session_id", "group"], "inner")
+            .select("session_id", "group", "channel_index", "x", "y", "z", "location", "group_location"))
+
+
+def validate_constraints(tables: dict[str, DataFrame], rules: list[dict]) -> DataFrame:
+    """Rows that break declared rules, as ``(table, rule, kind, key, n)``.
+
+    Each rule is a dict with ``table``, ``name`` and ``kind``: ``primary_key``
+    or ``unique`` (``columns``), ``foreign_key`` (``columns``, ``ref_table``,
+    ``ref_columns``; composite keys allowed) or ``check`` (``condition``, a SQL
+    predicate). As in SQL a null passes checks, foreign keys and uniqueness
+    (primary keys also reject nulls). ``key`` holds the offending values as a
+    JSON object and ``n`` the number of rows holding them.
+    """
+    out = []
+    for r in rules:
+        t = tables[r["table"]]
+        kind = r["kind"]
+        if kind in ("primary_key", "unique"):
+            cols = r["columns"]
+            g = t.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+            nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+            bad = g.where(nonnull & (F.col("n") > 1))
+            if kind == "primary_key":
+                bad = bad.unionByName(g.where(~nonnull))
+        elif kind == "foreign_key":
+            cols, ref = r["columns"], tables[r["ref_table"]].select(
+                *[F.col(rc).alias(c) for rc, c in zip(r["ref_columns"], r["columns"])]).distinct()
+            nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+            bad = (t.where(nonnull).join(ref, cols, "left_anti")
+                   .groupBy(*cols).agg(F.count(F.lit(1)).alias("n")))
+        elif kind == "check":
+            cols = r.get("columns") or t.columns
+            cond = F.expr(r["condition"])
+            bad = t.where(~F.coalesce(cond, F.lit(True))).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+        else:
+            raise ValueError(f"unknown rule kind {kind!r}")
+        out.append(bad.select(F.lit(r["table"]).alias("table"), F.lit(r["name"]).alias("rule"),
+                              F.lit(kind).alias("kind"), F.to_json(F.struct(*cols)).alias("key"), "n"))
+    return reduce(DataFrame.unionByName, out)

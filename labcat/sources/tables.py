@@ -80,3 +80,25 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+
+def scan_assets(spark: SparkSession, root: str, subjects: list[int] | None = None,
+                asset_ids: list[str] | None = None) -> DataFrame:
+    """The asset catalog snapshot, optionally narrowed to some subjects or asset ids.
+
+    Asset ids are pushed to the Parquet scan as an ``IN`` filter. Subjects are
+    matched on the name's leading ``<platform>_<subject>_`` with prefix
+    filters, which Parquet can also push down.
+    """
+    from pyspark.sql import functions as F
+
+    df = read_table(spark, root, "data_assets")
+    if asset_ids is not None:
+        df = df.where(F.col("asset_id").isin(list(asset_ids)))
+    if subjects is not None:
+        cond = F.lit(False)
+        for s in subjects:
+            for platform in ("ecephys", "behavior"):
+                cond = cond | F.col("name").startswith(f"{platform}_{int(s):06d}_")
+        df = df.where(cond)
+    return df
