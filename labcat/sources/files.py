@@ -1,0 +1,100 @@
+"""File-level sources decoded on executors: object listings and SQLite snapshots.
+
+Each input (a storage root, a database file) is one row of a DataFrame;
+Spark spreads the rows over tasks and ``mapInArrow`` turns each into many
+output rows, so no file or listing passes through the driver.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import sqlite3
+from typing import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LISTING_SCHEMA = ("root string, path string, parent string, name string, is_dir boolean, size bigint, "
+                  "modified timestamp_ntz")
+
+
+def _list_roots(batches: Iterator[pa.RecordBatch], max_depth: int) -> Iterator[pa.RecordBatch]:
+    from pyarrow import fs as pafs
+
+    for batch in batches:
+        out = {k: [] for k in ("root", "path", "parent", "name", "is_dir", "size", "modified")}
+        for root in batch.column("root").to_pylist():
+            filesystem, base = pafs.FileSystem.from_uri(root)
+            prefix = root[: len(root) - len(base)] if root.endswith(base) else root.split("://", 1)[0] + "://"
+            sel = pafs.FileSelector(base, recursive=True, allow_not_found=True)
+            base_depth = base.rstrip("/").count("/")
+            for info in filesystem.get_file_info(sel):
+                if info.path.rstrip("/").count("/") - base_depth > max_depth:
+                    continue
+                path = prefix + info.path
+                out["root"].append(root)
+                out["path"].append(path)
+                out["parent"].append(path.rsplit("/", 1)[0])
+                out["name"].append(info.base_name)
+                is_dir = info.type == pafs.FileType.Directory
+                out["is_dir"].append(is_dir)
+                out["size"].append(None if is_dir else info.size)
+                mtime = info.mtime
+                out["modified"].append(mtime.replace(tzinfo=None) if mtime is not None else None)
+        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+            ("root", pa.string()), ("path", pa.string()), ("parent", pa.string()), ("name", pa.string()),
+            ("is_dir", pa.bool_()), ("size", pa.int64()), ("modified", pa.timestamp("us"))]))
+
+
+def scan_objects(roots: DataFrame, max_depth: int = 64, partitions: int | None = None) -> DataFrame:
+    """Lists every root of ``roots`` (column ``root``, URIs) into an inventory with directories and sizes.
+
+    Unlike a ``binaryFile`` scan this keeps directories, empty files and
+    names starting with '.' or '_'. Roots are spread over ``partitions`` tasks.
+    """
+    n = partitions or int(roots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (roots.select("root").distinct().repartition(n)
+            .mapInArrow(lambda it: _list_roots(it, max_depth), LISTING_SCHEMA))
+
+
+SQLITE_SCHEMA = "file string, table string, row_id bigint, values map<string,string>"
+
+
+def _read_sqlite(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
+    rx = re.compile(pattern)
+    for batch in batches:
+        out = {"file": [], "table": [], "row_id": [], "values": []}
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            con = sqlite3.connect(":memory:")
+            try:
+                con.deserialize(content)
+                names = [r[0] for r in con.execute("SELECT name FROM sqlite_master WHERE type = 'table'")]
+                for table in names:
+                    if not rx.search(table):
+                        continue
+                    cur = con.execute(f'SELECT rowid, * FROM "{table}"')
+                    cols = [d[0] for d in cur.description][1:]
+                    for row in cur:
+                        out["file"].append(path)
+                        out["table"].append(table)
+                        out["row_id"].append(row[0])
+                        out["values"].append([(c, None if v is None else str(v)) for c, v in zip(cols, row[1:])])
+            finally:
+                con.close()
+        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+            ("file", pa.string()), ("table", pa.string()), ("row_id", pa.int64()),
+            ("values", pa.map_(pa.string(), pa.string()))]))
+
+
+def read_sqlite_tables(spark: SparkSession, path: str, table_pattern: str = ".*",
+                       glob: str = "*.sqlite") -> DataFrame:
+    """Rows of every table whose name matches ``table_pattern`` in many SQLite snapshot files.
+
+    One row per table row: ``file, table, row_id, values`` (column name to
+    text). Each file is decoded in one task; tables are found from each
+    file's own catalog.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+    return files.mapInArrow(lambda it: _read_sqlite(it, table_pattern), SQLITE_SCHEMA)

@@ -1,0 +1,42 @@
+"""File decoders against brute force: a listing of a folder tree and SQLite files built by the test."""
+
+import os
+import sqlite3
+
+from labcat.sources.files import read_sqlite_tables, scan_objects
+
+
+def test_scan_objects_keeps_dirs_empty_and_hidden_files(spark, tmp_path):
+    root = tmp_path / "bucket" / "asset"
+    (root / "ecephys" / "node").mkdir(parents=True)
+    (root / "_hidden").mkdir()
+    (root / "empty.json").write_text("")
+    (root / ".dot").write_text("x")
+    (root / "ecephys" / "node" / "data.bin").write_bytes(b"12345")
+    roots = spark.createDataFrame([(f"file://{root}",)], "root string")
+    got = {(r.path, r.is_dir, r.size) for r in scan_objects(roots, partitions=2).collect()}
+    want = set()
+    for dirpath, dirs, files in os.walk(root):
+        for d in dirs:
+            want.add((f"file://{os.path.join(dirpath, d)}", True, None))
+        for f in files:
+            p = os.path.join(dirpath, f)
+            want.add((f"file://{p}", False, os.path.getsize(p)))
+    assert got == want
+
+
+def test_read_sqlite_tables(spark, tmp_path):
+    for i in range(2):
+        con = sqlite3.connect(tmp_path / f"db{i}.sqlite")
+        con.execute("CREATE TABLE '600042' (start_time TEXT, ignore TEXT)")
+        con.execute("CREATE TABLE other (x INTEGER)")
+        con.executemany("INSERT INTO '600042' VALUES (?, ?)", [("2022-08-17 10:00:00", "1"), (None, "0")])
+        con.execute("INSERT INTO other VALUES (5)")
+        con.commit()
+        con.close()
+    rows = read_sqlite_tables(spark, str(tmp_path), r"^\d+$").collect()
+    got = sorted((os.path.basename(r.file), r.table, r.row_id, tuple(sorted(r["values"].items(), key=lambda kv: kv[0])))
+                 for r in rows)
+    want = sorted((f"db{i}.sqlite", "600042", n + 1, v) for i in range(2) for n, v in enumerate(
+        [(("ignore", "1"), ("start_time", "2022-08-17 10:00:00")), (("ignore", "0"), ("start_time", None))]))
+    assert got == want
