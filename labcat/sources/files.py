@@ -98,3 +98,79 @@ def read_sqlite_tables(spark: SparkSession, path: str, table_pattern: str = ".*"
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
     return files.mapInArrow(lambda it: _read_sqlite(it, table_pattern), SQLITE_SCHEMA)
+
+
+CELLS_SCHEMA = "file string, sheet string, row_pos int, col_pos int, value string"
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_RID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_REF = re.compile(r"^([A-Z]+)(\d+)$")
+
+
+def _col_number(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - ord("A") + 1)
+    return n
+
+
+def _workbook_cells(path: str, content: bytes):
+    """Yields ``(sheet, row_pos, col_pos, value)`` for every cell of one ``.xlsx`` file, values as typed."""
+    import posixpath
+    import xml.etree.ElementTree as ET
+    import zipfile
+
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        names = set(z.namelist())
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si"):
+                shared.append("".join(t.text or "" for t in si.iter(f"{_MAIN}t")))
+        rels = {r.get("Id"): r.get("Target") for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).iter(f"{_REL}Relationship")}
+        for sheet in ET.fromstring(z.read("xl/workbook.xml")).iter(f"{_MAIN}sheet"):
+            target = rels.get(sheet.get(_RID), "")
+            member = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+            if member not in names:
+                continue
+            for row in ET.fromstring(z.read(member)).iter(f"{_MAIN}row"):
+                for c in row.iter(f"{_MAIN}c"):
+                    m = _REF.match(c.get("r", ""))
+                    if not m:
+                        continue
+                    kind, v = c.get("t"), c.find(f"{_MAIN}v")
+                    if kind == "s":
+                        value = shared[int(v.text)] if v is not None and v.text is not None else None
+                    elif kind == "inlineStr":
+                        value = "".join(t.text or "" for t in c.iter(f"{_MAIN}t"))
+                    elif kind == "b":
+                        value = None if v is None else ("True" if v.text == "1" else "False")
+                    else:
+                        value = None if v is None else v.text
+                    yield sheet.get("name"), int(m.group(2)), _col_number(m.group(1)), value
+
+
+def _read_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = {"file": [], "sheet": [], "row_pos": [], "col_pos": [], "value": []}
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            for sheet, r, c, v in _workbook_cells(path, content):
+                out["file"].append(path)
+                out["sheet"].append(sheet)
+                out["row_pos"].append(r)
+                out["col_pos"].append(c)
+                out["value"].append(v)
+        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+            ("file", pa.string()), ("sheet", pa.string()), ("row_pos", pa.int32()), ("col_pos", pa.int32()),
+            ("value", pa.string())]))
+
+
+def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Every cell of every sheet of many ``.xlsx`` workbooks as ``file, sheet, row_pos, col_pos, value``.
+
+    Values are the text as stored: shared and inline strings, numbers as
+    written (date cells stay serial numbers), booleans as ``True``/``False``.
+    Each workbook is decoded in one task.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+    return files.mapInArrow(_read_workbooks, CELLS_SCHEMA)

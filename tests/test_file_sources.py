@@ -40,3 +40,41 @@ def test_read_sqlite_tables(spark, tmp_path):
     want = sorted((f"db{i}.sqlite", "600042", n + 1, v) for i in range(2) for n, v in enumerate(
         [(("ignore", "1"), ("start_time", "2022-08-17 10:00:00")), (("ignore", "0"), ("start_time", None))]))
     assert got == want
+
+
+def _write_xlsx(path, sheets, shared):
+    # A minimal workbook written by hand for the test.
+    import zipfile
+
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>' + "".join(
+            f'<sheet name="{name}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, (name, _) in enumerate(sheets))
+            + "</sheets></workbook>")
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">' + "".join(
+                       f'<Relationship Id="rId{i + 1}" Target="worksheets/sheet{i + 1}.xml"/>' for i in range(len(sheets)))
+                   + "</Relationships>")
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">' + "".join(
+            f"<si><t>{s}</t></si>" for s in shared) + "</sst>")
+        for i, (_, cells) in enumerate(sheets):
+            z.writestr(f"xl/worksheets/sheet{i + 1}.xml", f'<worksheet xmlns="{main}"><sheetData>' + "".join(
+                f'<row r="{r}">{xml}</row>' for r, xml in cells) + "</sheetData></worksheet>")
+
+
+def test_read_workbooks(spark, tmp_path):
+    from labcat.sources.files import read_workbooks
+
+    _write_xlsx(tmp_path / "a.xlsx", [
+        ("600042", [(1, '<c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c>'),
+                    (2, '<c r="A2"><v>5.5</v></c><c r="B2" t="b"><v>1</v></c><c r="AA2" t="inlineStr"><is><t>x y</t></is></c>'),
+                    (3, '<c r="A3"/>')]),
+        ("all_mice", [(1, '<c r="B1" t="s"><v>1</v></c>')]),
+    ], ["start time", "ignore"])
+    rows = read_workbooks(spark, str(tmp_path)).collect()
+    got = sorted((r.sheet, r.row_pos, r.col_pos, r.value) for r in rows)
+    assert got == sorted([("600042", 1, 1, "start time"), ("600042", 1, 3, "ignore"), ("600042", 2, 1, "5.5"),
+                          ("600042", 2, 2, "True"), ("600042", 2, 27, "x y"), ("600042", 3, 1, None),
+                          ("all_mice", 1, 2, "ignore")])
+    assert {os.path.basename(r.file) for r in rows} == {"a.xlsx"}
