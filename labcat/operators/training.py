@@ -44,9 +44,10 @@ def training_session_list(present: DataFrame, headers: DataFrame, cells: DataFra
                  F.max(F.when(F.col("column") == "ignore", F.col("value"))).alias("ignore")))
     nsb_subjects = (cells.where(F.col("file").startswith(cfg.training_nsb_prefix))
                     .select(F.lower(trim_ws(F.col("sheet"))).alias("sheet")).where(F.col("sheet").rlike(r"^\d+$"))
-                    .distinct())
-    first = wide.where(~F.col("nsb")).join(nsb_subjects, "sheet", "left_anti")
-    kept = first.unionByName(wide.where(F.col("nsb")))
+                    .distinct().withColumn("in_nsb", F.lit(True)))
+    # One pass: a first-source row survives only when its subject has no second-source sheet.
+    kept = (wide.join(nsb_subjects, "sheet", "left")
+            .where(F.col("nsb") | F.col("in_nsb").isNull()).drop("in_nsb"))
     parts = [F.regexp_extract("start", _STAMP, i).cast("int") for i in range(1, 7)]
     start_time = F.when(F.col("start").rlike(_STAMP), F.try_make_timestamp_ntz(*parts))
     return (kept.where(~F.coalesce(F.col("ignore") == "1", F.lit(False)))
