@@ -39,13 +39,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 class Catalog:
     def __init__(self, spark: SparkSession, root: str, cfg: CatalogConfig = DEFAULT_CONFIG,
-                 data_assets: DataFrame | None = None, session_days: DataFrame | None = None):
+                 data_assets: DataFrame | None = None, session_days: DataFrame | None = None,
+                 registry: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.cfg = cfg
         self.t = Tables(spark, root)
         self._assets_override = data_assets
         self._session_days = session_days
+        self._registry = registry
 
     # inputs -----------------------------------------------------------------
     @property
@@ -79,7 +81,10 @@ class Catalog:
 
     @cached_property
     def registry(self) -> DataFrame:
-        reg = R.session_registry(self.manifest, self.training_sessions, self.cfg)
+        if self._registry is not None and self._session_days is None:
+            return self._registry
+        reg = (self._registry if self._registry is not None
+               else R.session_registry(self.manifest, self.training_sessions, self.cfg))
         if self._session_days is not None:
             reg = reg.join(self._session_days.select("subject", "session_date"), ["subject", "session_date"],
                            "left_semi")

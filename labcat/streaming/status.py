@@ -42,16 +42,25 @@ def touched_days(new_assets: DataFrame, all_assets: DataFrame) -> DataFrame:
     return _days(new_assets).unionByName(_days(children)).distinct()
 
 
-def status_for_days(spark: SparkSession, root: str, assets: DataFrame, days: DataFrame | None) -> DataFrame:
+def status_for_days(spark: SparkSession, root: str, assets: DataFrame, days: DataFrame | None,
+                    registry: DataFrame | None = None) -> DataFrame:
     """Status rows (with ``subject`` and ``session_date``) of the sessions on ``days`` (all when None)."""
     from labcat.plans.context import Catalog
 
-    return Catalog(spark, root, data_assets=assets, session_days=days).status
+    return Catalog(spark, root, data_assets=assets, session_days=days, registry=registry).status
 
 
 def start_status_refresh(spark: SparkSession, root: str, new_assets: DataFrame, output: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Starts the refresh; snapshot ``v=<batch id>`` of assets and status is written per batch."""
+    """Starts the refresh; snapshot ``v=<batch id>`` of assets and status is written per batch.
+
+    The session registry does not depend on assets, so it is built once when
+    the stream starts and shared by every batch.
+    """
+    from labcat.plans.context import Catalog
+
+    registry = Catalog(spark, root).registry
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
         prev_assets = f"{output}/assets/v={batch_id - 1}"
         prev_status = f"{output}/status/v={batch_id - 1}"
@@ -65,12 +74,12 @@ def start_status_refresh(spark: SparkSession, root: str, new_assets: DataFrame,
             days = touched_days(batch, all_assets)
             days.write.mode("overwrite").parquet(f"{output}/touched/v={batch_id}")
             days = spark.read.parquet(f"{output}/touched/v={batch_id}")
-            fresh = status_for_days(spark, root, all_assets, days)
+            fresh = status_for_days(spark, root, all_assets, days, registry)
             old = spark.read.parquet(prev_status)
             kept = old.join(days, ["subject", "session_date"], "left_anti")
             new = kept.unionByName(fresh)
         else:
-            new = status_for_days(spark, root, all_assets, None)
+            new = status_for_days(spark, root, all_assets, None, registry)
         new.write.mode("overwrite").parquet(f"{output}/status/v={batch_id}")
         spark.createDataFrame([(batch_id,)], "version long").write.mode("overwrite").parquet(f"{output}/latest")
 
