@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what some jobs return, kept beside the jobs.
+"""DuckDB SQL that states what some jobs return, kept beside the jobs.
 
 Each ``sql/<job>.sql`` file reads the snapshot tables as views named after
 them. A line ``-- include: _part`` pulls in the shared common table
@@ -14,7 +14,7 @@ from importlib import resources
 _INCLUDE = re.compile(r"^-- include: (_\w+)\s*$", re.M)
 
 
-def reference_sql() -> dict[str, str]:
+def statements() -> dict[str, str]:
     folder = resources.files("labcat.plans") / "sql"
     files = {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
     expand = lambda text: _INCLUDE.sub(lambda m: files[m.group(1)], text)

@@ -1,4 +1,4 @@
-"""Asset classes, acquisition numbering and picks on small hand-built catalogs."""
+"""Asset classes, acquisition numbering and picks on small hand-built catalogs (made up for the tests)."""
 
 import datetime as dt
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from labcat.plans import catalog, jobs, sql_checks
+from labcat.plans import catalog, jobs, sql_statements
 from labcat.sources.tables import SCHEMAS
 
 
@@ -22,7 +22,7 @@ def _duck(root):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_session_options_as_parsed_json(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
-    reg_sql = sql_checks.reference_sql()["session_registry_build"]
+    reg_sql = sql_statements.statements()["session_registry_build"]
     reg = _duck(root).sql(reg_sql).fetchall()
     want = {}
     for row in reg:

@@ -1,4 +1,7 @@
-"""Session keys parsed from every spelling, including rows that must not parse."""
+"""Session keys parsed from every spelling, including rows that must not parse.
+
+The names and ids below are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Appending to and merging into queues are idempotent."""
+"""Appending to and merging into queues are idempotent; the queue rows are made up for the tests."""
 
 from labcat.operators import jobs as J
 from labcat.operators import queue as Q

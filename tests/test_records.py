@@ -1,4 +1,4 @@
-"""Declared-table operators on hand-built rows: constraint rules, record changes, electrode view."""
+"""Declared-table operators on hand-built rows (made up for the tests): constraints, record changes, electrodes."""
 
 from labcat.operators import records as RC
 

@@ -1,4 +1,4 @@
-"""The job state stream equals the batch answer after late rows, repeats and a restart."""
+"""The job state stream equals the batch answer after late rows, repeats and a restart (observations made up)."""
 
 import datetime as dt
 
