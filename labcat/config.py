@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,6 @@ class CatalogConfig:
         ("experiment type", "ecephys"),
         ("modality", "Extracellular electrophysiology"),
     )
-    extra: dict = field(default_factory=dict)
 
 
 DEFAULT_CONFIG = CatalogConfig()

@@ -103,3 +103,21 @@ def test_locations(spark):
         "d": (None, "s3://lab-results/d", "no_bucket"),
         "e": (None, "s3://lab-results/e", "no_source"),
     }
+
+
+def test_scan_assets_pushes_filters(spark, data_dir):
+    import os
+
+    from labcat.sources.tables import read_table, scan_assets
+
+    root = os.path.join(data_dir, "sf0.01")
+    full = read_table(spark, root, "data_assets")
+    some = [r.asset_id for r in full.select("asset_id").limit(3).collect()]
+    picked = scan_assets(spark, root, asset_ids=some)
+    assert sorted({r.asset_id for r in picked.collect()}) == sorted(set(some))
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(asset_id" in plan
+    by_subject = scan_assets(spark, root, subjects=[600042])
+    names = [r.name for r in by_subject.collect()]
+    assert names and all(n.startswith(("ecephys_600042_", "behavior_600042_")) for n in names)
+    assert "StringStartsWith(name" in by_subject._jdf.queryExecution().executedPlan().toString()
