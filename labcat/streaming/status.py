@@ -62,14 +62,13 @@ def start_status_refresh(spark: SparkSession, root: str, new_assets: DataFrame,
     registry = Catalog(spark, root).registry
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        prev_assets = f"{output}/assets/v={batch_id - 1}"
         prev_status = f"{output}/status/v={batch_id - 1}"
-        schema = SCHEMAS["data_assets"]
         have_prev = batch_id > 0 and path_exists(spark, prev_status)
-        seen = spark.read.schema(schema).parquet(prev_assets) if have_prev else spark.createDataFrame([], schema)
-        all_assets = seen.unionByName(batch.select(*seen.columns)).dropDuplicates(["asset_id"])
-        all_assets.write.mode("overwrite").parquet(f"{output}/assets/v={batch_id}")
-        all_assets = spark.read.schema(schema).parquet(f"{output}/assets/v={batch_id}")
+        # Each batch's assets go to their own folder (overwritten on replay); the assets seen so far are
+        # the folders up to this batch, so no batch rewrites earlier ones.
+        batch.write.mode("overwrite").parquet(f"{output}/assets/batch={batch_id}")
+        all_assets = (spark.read.parquet(f"{output}/assets").where(F.col("batch") <= batch_id)
+                      .drop("batch").dropDuplicates(["asset_id"]))
         if have_prev:
             days = touched_days(batch, all_assets)
             days.write.mode("overwrite").parquet(f"{output}/touched/v={batch_id}")
