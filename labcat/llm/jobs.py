@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labcat.llm.decontamination import find_contamination
 from labcat.llm.packing import default_rank_file, pack_documents
 from labcat.llm.quality_classifier import score_quality
 from labcat.llm.quality_rules import quality_verdicts
@@ -31,6 +32,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (_quarter() == 2).alias("held_out"), "score", "predicted")
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in a passage of the benchmark, and the items found."""
+    found = find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    ids = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return found.select("doc_id", F.col("n_words").cast("bigint"), F.col("n_hit").cast("bigint"),
+                        F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in 40 shards of near-equal bytes, alike in language, source and length."""
     documents = read(spark, folder, "documents")
