@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from labcat.llm.decontamination import find_contamination
 from labcat.llm.packing import default_rank_file, pack_documents
+from labcat.llm.paragraph_dedup import repeated_paragraphs
 from labcat.llm.quality_classifier import score_quality
 from labcat.llm.quality_rules import quality_verdicts
 from labcat.llm.sharding import shard_by_tree, text_position
+from labcat.llm.simhash import near_duplicates
+from labcat.llm.suffix_dedup import without_repeats
 from labcat.llm.token_counts import count_tokens, default_model_file
 
 
@@ -42,6 +45,23 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of near duplicates that it belongs to."""
+    found = near_duplicates(read(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the strings of 200 bytes that start anywhere else."""
+    cut = without_repeats(read(spark, folder, "documents"), keep_first=False, whole_characters=False)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def paragraph_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs that several places of the documents share, with the document that has each first."""
+    return repeated_paragraphs(read(spark, folder, "documents"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in 40 shards of near-equal bytes, alike in language, source and length."""
     documents = read(spark, folder, "documents")
