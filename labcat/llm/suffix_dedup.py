@@ -175,7 +175,8 @@ def _by_windows(texts: DataFrame, length: int) -> DataFrame:
         F.collect_list("span").alias("anywhere"), F.collect_list(F.when(F.col("later"), F.col("span"))).alias("earlier"))
 
 
-def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True, most_runs: int = 1000) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
+                   most_runs: int | None = None) -> DataFrame:
     """Byte spans (doc_id, ``spans``: start, stop) covered by strings of ``length`` bytes that occur elsewhere.
 
     With ``keep_first`` the first occurrence of a string (by doc_id and
@@ -183,11 +184,14 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
     Matches overlap freely, may lie in one document, and never cross
     documents. Only documents with spans are returned. Null, empty and
     shorter texts have none; rows that repeat a doc_id share its spans.
-    Grams with more than ``most_runs`` different runs are matched by window
-    hashes, with the same result.
+    Grams with more than ``most_runs`` different runs (by default, more than
+    one suffix array is meant to hold) are matched by window hashes, with the
+    same result.
     """
+    most_runs = PACK_BYTES // (2 * length) if most_runs is None else most_runs
     runs = _runs(docs, length)
-    common = runs.groupBy("gram").count().where("count > 1").select("gram")
+    # Written first, so that the join below can split a gram that very many documents have.
+    common = write_and_read(runs.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
     runs = write_and_read(runs.join(common, "gram", "left_semi"), "repeated-runs")
     key = ["gram", "context"]
     contexts = write_and_read(runs.groupBy(*key).agg(
