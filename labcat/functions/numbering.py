@@ -32,7 +32,6 @@ def sequential_positions(df: DataFrame, order: list[str], group: list[str] | Non
     counts = tagged.groupBy(*group, "__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
     w = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    # offsets holds one row per partition and group, so it stays small.
-    out = tagged.join(F.broadcast(offsets.select(*group, "__part", "__off", "__first")), group + ["__part"], "inner")
+    out = tagged.join(offsets.select(*group, "__part", "__off", "__first"), group + ["__part"], "inner")
     return (out.withColumn(name, (F.col("__off") + F.col("__row") - F.col("__first") + 1).cast("bigint"))
             .drop("__id", "__part", "__row", "__off", "__first"))

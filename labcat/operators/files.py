@@ -25,8 +25,8 @@ def _parent_of(path: Column) -> Column:
     return F.substring(path, F.lit(1), F.length(path) - F.length(tail) - 1)
 
 
-def objects_below(roots: DataFrame, inventory: DataFrame, max_depth: int, strip_trailing: bool = True) -> DataFrame:
-    """Objects up to ``max_depth`` segments below each distinct ``root`` of ``roots``.
+def objects_below(roots: DataFrame, inventory: DataFrame, max_depth: int | None, strip_trailing: bool = True) -> DataFrame:
+    """Objects up to ``max_depth`` segments (None: any number) below each distinct ``root`` of ``roots``.
 
     Returns ``root, path, parent, name, is_dir, size, rel_depth``. A root may
     name a top-level folder (the usual case, joined on the inventory's own
@@ -41,14 +41,15 @@ def objects_below(roots: DataFrame, inventory: DataFrame, max_depth: int, strip_
     inv = inventory.select("path", "parent", "name", "is_dir", "size", F.col("root").alias("inv_root"), "depth")
     cols = ["root", "path", "parent", "name", "is_dir", "size", "rel_depth"]
     parts = []
+    near = lambda depth: F.lit(True) if max_depth is None else depth <= max_depth
     if 1 in kinds:
-        inv1 = inv.where((F.col("depth") >= 1) & (F.col("depth") <= max_depth))
+        inv1 = inv.where((F.col("depth") >= 1) & near(F.col("depth")))
         parts.append(r.where(F.col("k") == 1).join(inv1, F.col("rn") == F.col("inv_root"), "inner")
                      .withColumn("rel_depth", F.col("depth")).select(*cols))
     if 0 in kinds:
         inv0 = (inv.withColumn("keysegs", key_segments(F.col("path")))
                 .withColumn("bucket_root", F.concat(scheme(F.col("path")), F.lit("://"), bucket(F.col("path"))))
-                .where((F.col("keysegs") >= 1) & (F.col("keysegs") <= max_depth)))
+                .where((F.col("keysegs") >= 1) & near(F.col("keysegs"))))
         parts.append(r.where(F.col("k") == 0).join(inv0, F.col("rn") == F.col("bucket_root"), "inner")
                      .withColumn("rel_depth", F.col("keysegs")).select(*cols))
     if 2 in kinds:
@@ -56,7 +57,7 @@ def objects_below(roots: DataFrame, inventory: DataFrame, max_depth: int, strip_
         parts.append(deep_r.join(inv.where(F.col("depth") >= 2), F.col("sr") == F.col("inv_root"), "inner")
                      .where(F.col("path").startswith(F.concat(F.col("rn"), F.lit("/"))))
                      .withColumn("rel_depth", F.col("depth") + 1 - F.col("k"))
-                     .where(F.col("rel_depth") <= max_depth).select(*cols))
+                     .where(near(F.col("rel_depth"))).select(*cols))
     if not parts:
         return inv.limit(0).select(F.lit(None).cast("string").alias("root"), "path", "parent", "name", "is_dir",
                                    "size", F.lit(None).cast("int").alias("rel_depth"))
@@ -165,6 +166,7 @@ def recording_dirs(listing: DataFrame, inventory: DataFrame) -> DataFrame:
             .withColumn("reason", F.when(F.col("recording_dir").isNull(), F.lit("no_recording"))))
 
 
+_SUBJECT_DAY = r"(\d{6}_\d{4}-\d{2}-\d{2})"  # a folder name may hold several
 _TISSUECYTE = r"^Probe_([A-F])(\d+)_channels_(\d{6})_warped_processed_new_sorting\.csv$"
 
 
@@ -190,9 +192,9 @@ def annotation_files(sessions: DataFrame, inventory: DataFrame, cfg: CatalogConf
           .where((F.size("p") == 4) & F.col("p")[0].rlike(r"^\d+$"))
           .select("path", F.col("p")[0].try_cast("bigint").alias("subject"), F.col("p")[1].alias("d"),
                   F.col("p")[2].alias("e"))
-          .transform(lambda df: with_session_key(df, "d", prefix="d_"))
-          .select("path", "subject", "d", "e", "d_session_date"))
-    ibl = (eph.join(ib, (eph.subject == ib.subject) & (eph.session_date == ib.d_session_date), "inner")
+          .withColumn("day", F.explode(F.array_distinct(F.regexp_extract_all("d", F.lit(_SUBJECT_DAY), F.lit(1))))))
+    day = F.regexp_extract(eph.session_id, _SUBJECT_DAY, 1)
+    ibl = (eph.join(ib, (eph.subject == ib.subject) & (day == ib.day), "inner")
            .where(F.col("d").contains(F.col("session_id")))
            .select("session_id", F.lit("ibl").alias("layout"),
                    F.when(F.regexp_extract("e", r"Probe[^A-F]*([A-F])", 1) != "",

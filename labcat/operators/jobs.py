@@ -80,7 +80,8 @@ def skipped_probes(job_logs: DataFrame, probe_pattern: str = PROBE_PATTERN) -> D
 
 
 def distinct_ledger(ledger: DataFrame) -> DataFrame:
-    return ledger.dropDuplicates(["queue_pos"])
+    """Queue rows without copies; positions count within a process."""
+    return ledger.dropDuplicates(["process", "queue_pos"])
 
 
 def ledger_ingest(ledger: DataFrame) -> DataFrame:

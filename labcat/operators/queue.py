@@ -75,9 +75,9 @@ def pending_runs(refreshed: DataFrame, errors: DataFrame, rerun_all: bool = Fals
 def run_plan(pending: DataFrame, canonical: DataFrame, processes: DataFrame, raw_pick: DataFrame,
              process_picks: DataFrame) -> DataFrame:
     """The input asset each pending run mounts: the raw asset, or the output named by ``input_kind``."""
-    p = pending.join(canonical.select("queue_pos", "canonical_session_id"), "queue_pos", "left")
+    p = pending.join(canonical.select("process", "queue_pos", "canonical_session_id"), ["process", "queue_pos"], "left")
     kinds = processes.select("process", "input_kind")
-    p = p.join(F.broadcast(kinds), "process", "left").withColumn(
+    p = p.join(kinds, "process", "left").withColumn(
         "input_kind", F.coalesce(F.col("input_kind"), F.lit("raw")))
     raw = raw_pick.select(F.col("session_id").alias("canonical_session_id"), F.lit("raw").alias("input_kind"),
                           "asset_id", "name")
@@ -97,7 +97,8 @@ def publishable_results(refreshed: DataFrame, canonical: DataFrame, errors: Data
     """Finished, error-free jobs without an asset yet, as new catalog rows."""
     done = (refreshed.where((F.col("state") == "completed") & ~F.coalesce(F.col("end_status") == "failed", F.lit(False)))
             .join(errors.select("job_id"), "job_id", "left_anti")
-            .join(canonical.select("queue_pos", "canonical_session_id", "subject"), "queue_pos", "left"))
+            .join(canonical.select("process", "queue_pos", "canonical_session_id", "subject"),
+                  ["process", "queue_pos"], "left"))
     raw = raw_pick.select(F.col("session_id").alias("canonical_session_id"), F.col("name").alias("raw_name"))
     j = done.join(raw, "canonical_session_id", "inner")
     p = F.when(F.col("process") == "sorting", F.lit("sorted")).otherwise(F.col("process"))

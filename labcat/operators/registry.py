@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from labcat.config import DEFAULT_CONFIG, CatalogConfig
 from labcat.functions.keys import print_session_id, with_session_key
+from labcat.functions.options import json_object
 
 KEY = ["subject", "session_date", "idx"]
 
@@ -91,7 +92,7 @@ def session_options(sessions: DataFrame) -> DataFrame:
     Options that are null, empty, not an object or not valid JSON give one row
     with null option and value. A key written twice keeps its last value.
     """
-    opts = F.from_json(F.col("session_kwargs"), "map<string,variant>")
+    opts = json_object(F.col("session_kwargs"))
     df = sessions.select("session_id", F.posexplode_outer(opts).alias("pos", "option", "v"))
     return (df.groupBy("session_id", "option")
             .agg(F.max_by(F.to_json("v"), "pos").alias("value"))

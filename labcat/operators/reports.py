@@ -78,7 +78,7 @@ def storage_by_asset_kind(keyed: DataFrame, inventory: DataFrame) -> DataFrame:
     simple = roots.where(~F.col("root").endswith("/") & (key_segments(F.col("root")) == 1))
     per_simple = simple.join(by_top, simple.root == by_top.top, "inner").select("root", "n_files", "bytes")
     other = roots.join(simple, "root", "left_anti")
-    deep = (objects_below(other, files, 1 << 20, strip_trailing=False).dropDuplicates(["root", "path"])
+    deep = (objects_below(other, files, None, strip_trailing=False).dropDuplicates(["root", "path"])
             .groupBy("root").agg(F.count(F.lit(1)).alias("n_files"),
                                  F.sum(F.coalesce(F.col("size"), F.lit(0))).alias("bytes")))
     per_root = per_simple.unionByName(deep)
@@ -87,3 +87,21 @@ def storage_by_asset_kind(keyed: DataFrame, inventory: DataFrame) -> DataFrame:
             .agg(F.count_distinct("asset_id").alias("n_assets"),
                  F.coalesce(F.sum("n_files"), F.lit(0)).cast("bigint").alias("n_files"),
                  F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes")))
+
+
+def processing_latency(matches: DataFrame, processes: DataFrame) -> DataFrame:
+    """Days from a session's first raw upload to each process's first later output, by month of upload.
+
+    ``matches`` holds the assets of ephys sessions with their class flags.
+    """
+    uploads = matches.where("is_raw").groupBy("session_id").agg(F.min("created").alias("uploaded"))
+    wanted = uploads.withColumn("process", F.explode(F.lit([row.process for row in processes.select("process").collect()])))
+    made = F.when(F.col("process") == "sorting", F.col("is_sorted")).otherwise(F.col("name").contains(F.col("process")))
+    first = (wanted.join(matches.select("session_id", "name", "created", "is_sorted"), "session_id")
+             .where(made & (F.col("created") >= F.col("uploaded")))
+             .groupBy("session_id", "process").agg(F.min("created").alias("finished")))
+    days = (F.col("finished") - F.col("uploaded")) / 86400
+    month = F.trunc(epoch_to_utc(F.col("uploaded")).cast("date"), "month")
+    return (wanted.join(first, ["session_id", "process"], "left").groupBy("process", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count("finished").alias("finished"),
+                 F.avg(days).alias("mean_days"), F.median(days).alias("median_days")))

@@ -10,7 +10,7 @@ from labcat.functions.numbering import sequential_positions
 from labcat.functions.times import trim_ws
 from labcat.sources.sheets import pivot_columns
 
-_STAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_STAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)$"
 
 
 def _source_flag(cfg: CatalogConfig):
@@ -21,7 +21,7 @@ def _in_sources(cfg: CatalogConfig):
     return F.col("file").startswith(cfg.training_prefix) | F.col("file").startswith(cfg.training_nsb_prefix)
 
 
-def training_session_list(present: DataFrame, headers: DataFrame, cells: DataFrame,
+def training_session_list(present: DataFrame, headers: DataFrame,
                           cfg: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
     """Training sessions from the per-subject sheets of both workbook sources.
 
@@ -42,8 +42,8 @@ def training_session_list(present: DataFrame, headers: DataFrame, cells: DataFra
                  F.coalesce(F.max(F.when(F.col("column") == "rig_name", F.col("value"))), F.lit("")).alias("rig_name"),
                  F.coalesce(F.max(F.when(F.col("column") == "task_version", F.col("value"))), F.lit("")).alias("task_version"),
                  F.max(F.when(F.col("column") == "ignore", F.col("value"))).alias("ignore")))
-    nsb_subjects = (cells.where(F.col("file").startswith(cfg.training_nsb_prefix))
-                    .select(F.lower(trim_ws(F.col("sheet"))).alias("sheet")).where(F.col("sheet").rlike(r"^\d+$"))
+    nsb_subjects = (headers.where(F.col("file").startswith(cfg.training_nsb_prefix))
+                    .select("sheet").where(F.col("sheet").rlike(r"^\d+$"))
                     .distinct().withColumn("in_nsb", F.lit(True)))
     # One pass: a first-source row survives only when its subject has no second-source sheet.
     kept = (wide.join(nsb_subjects, "sheet", "left")
@@ -130,16 +130,23 @@ def tracking_sheet_import(cells: DataFrame, manifest: DataFrame, cfg: CatalogCon
                     "probe_letters_to_skip", "injection", "is_new"))
 
 
-def tracking_manifest_rows(imported: DataFrame, manifest: DataFrame, manifest_file: str) -> DataFrame:
-    """New tracking rows as manifest entries (type ephys, project of the sheet), numbered after the manifest."""
+def tracking_manifest_rows(imported: DataFrame, manifest: DataFrame, manifest_file: str,
+                           project: str = DEFAULT_CONFIG.default_project) -> DataFrame:
+    """New tracking rows as manifest entries of type ephys, numbered after the manifest.
+
+    Their options hold the probes to skip and what was injected.
+    """
+    injected = lambda kind: F.when(F.col("injection") == kind, F.lit(True))
+    options = F.to_json(F.struct(
+        F.when(F.col("probe_letters_to_skip") != "", F.col("probe_letters_to_skip")).alias("probe_letters_to_skip"),
+        injected("control").alias("is_injection_control"), injected("perturbation").alias("is_injection_perturbation"),
+        F.when(F.col("injection") == "unknown_type", F.col("injection")).alias("is_perturbation")))
     start = manifest.agg(F.coalesce(F.max("entry_pos"), F.lit(-1)).alias("m"))
     new = sequential_positions(imported.where("is_new"), ["file", "row_pos"], name="n")
     new = new.crossJoin(F.broadcast(start))  # start holds one row: the last entry position
     return new.select(
         (F.col("m") + F.col("n")).alias("entry_pos"), F.lit(manifest_file).alias("manifest_file"),
-        F.lit("ephys").alias("session_type"), F.lit("DynamicRouting").alias("project"), "source_path",
+        F.lit("ephys").alias("session_type"), F.lit(project).alias("project"), "source_path",
         F.lit(None).cast("int").alias("idx"), F.col("day"), F.lit(None).cast("int").alias("ephys_day"),
-        F.when(F.col("probe_letters_to_skip") != "",
-               F.to_json(F.create_map(F.lit("probe_letters_to_skip"), F.col("probe_letters_to_skip"))))
-        .alias("session_kwargs"),
+        F.when(options != "{}", options).alias("session_kwargs"),
         F.lit(None).cast("string").alias("notes"), F.array().cast("array<string>").alias("issues"))

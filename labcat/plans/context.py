@@ -73,7 +73,7 @@ class Catalog:
 
     @cached_property
     def training_sessions(self) -> DataFrame:
-        return TR.training_session_list(self.present_cells, self.sheet_headers, self.t.sheet_cells, self.cfg)
+        return TR.training_session_list(self.present_cells, self.sheet_headers, self.cfg)
 
     @cached_property
     def roster(self) -> DataFrame:

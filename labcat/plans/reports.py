@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labcat.operators import assets as A
 from labcat.operators import components as CO
 from labcat.operators import jobs as J
 from labcat.operators import lineage as L
 from labcat.operators import records as RC
+from labcat.operators import registry as R
 from labcat.operators import reports as RP
 from labcat.operators import targeting as TG
 from labcat.plans.context import Catalog
@@ -82,8 +84,54 @@ def sorting_probe_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manifest_export_json(spark: SparkSession, root: str) -> DataFrame:
-    return EX.manifest_documents(Catalog(spark, root).t.manifest_entries)
+    return EX.manifest_documents(Catalog(spark, root).t.manifest_entries).drop("first_pos")
 
 
 def ledger_export_json(spark: SparkSession, root: str) -> DataFrame:
     return EX.ledger_documents(Catalog(spark, root).t.job_ledger)
+
+
+def asset_orphan_results(spark: SparkSession, root: str) -> DataFrame:
+    """Derived assets that lead back to no raw asset of the catalog."""
+    assets = Catalog(spark, root).data_assets
+    return L.orphan_results(A.asset_classes(assets), assets, L.lineage_closure(assets))
+
+
+def outdated_results(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen outputs that were computed from a superseded raw upload."""
+    c = Catalog(spark, root)
+    outputs = c.process_picks.select("session_id", "process", "asset_id").union(
+        c.sorted_pick.select("session_id", F.lit("sorting"), "asset_id"))
+    return L.outdated_results(outputs, c.matches, c.raw_pick, L.lineage_closure(c.data_assets))
+
+
+def session_processing_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How long each process takes to produce a session's first output after upload, by month."""
+    c = Catalog(spark, root)
+    ephys = c.matches.join(c.registry.where("is_ephys").select("session_id"), "session_id", "left_semi")
+    return RP.processing_latency(ephys, c.t.process_catalog)
+
+
+def session_info_table(spark: SparkSession, root: str, **equals) -> DataFrame:
+    """Every registry session with its attributes, flags, training info and cloud location.
+
+    Keyword arguments keep the sessions whose named columns equal the given
+    values; None keeps nulls.
+    """
+    c = Catalog(spark, root)
+    surface = c.surface_pick.select("session_id", F.col("surface_channels_id").alias("surface_id"))
+    wide = c.registry
+    for part in (c.templeton, R.session_cloud_paths(c.registry, c.raw_pick, c.cfg),
+                 R.attach_training(c.registry, c.training_sessions, c.templeton), c.upload_flags, c.video_flags,
+                 c.ephys_flags, surface):
+        wide = wide.join(part, "session_id", "left")
+    wide = wide.withColumn("surface_channels_id", F.when(F.col("is_surface_channels"), F.col("surface_id")))
+    return R.order_sessions(R.filter_sessions(wide.select(*SESSION_INFO), **equals))
+
+
+SESSION_INFO = [
+    "subject", "session_date", "idx", "session_id", "project", "is_templeton", "is_ephys", "is_sync", "experiment_day",
+    "source_path", "cloud_path", "rig", "task_version", "behavior_day", "is_uploaded", "is_session_json", "is_rig_json",
+    "is_video", "is_dlc_eye", "is_dlc_side", "is_dlc_face", "is_facemap", "is_gamma_encoding", "is_LPFaceParts",
+    "is_sorted", "is_surface_channels", "is_surface_channels_sorted", "surface_channels_id", "is_annotated",
+    "session_kwargs", "notes", "issues"]

@@ -13,6 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labcat.functions.numbering import sequential_positions
+
 JOB_KEYS = ["id", "name", "created", "run_time", "state", "end_status", "has_results"]
 
 
@@ -23,7 +25,11 @@ def _json_string(c: Column) -> Column:
 
 
 def manifest_documents(entries: DataFrame) -> DataFrame:
-    """One row per manifest file, type and project with its entries as a JSON array in entry order."""
+    """One row per manifest file, type and project with its entries as a JSON array in entry order.
+
+    ``first_pos`` is the position of its first entry, which orders the
+    sections of a written document.
+    """
     plain = (F.col("idx").isNull() & F.col("day").isNull() & F.col("ephys_day").isNull()
              & F.col("session_kwargs").isNull() & F.col("notes").isNull()
              & F.coalesce(F.size("issues") <= 0, F.lit(True)))
@@ -38,19 +44,20 @@ def manifest_documents(entries: DataFrame) -> DataFrame:
             .groupBy(*grp)
             .agg(F.array_sort(F.collect_list(F.struct("entry_pos", "el"))).alias("items")))
     return docs.select(*grp, F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["el"]), ","),
-                                      F.lit("]")).alias("entries"))
+                                      F.lit("]")).alias("entries"), F.col("items")[0]["entry_pos"].alias("first_pos"))
 
 
 def write_manifest_documents(docs: DataFrame, path: str) -> None:
-    """One JSON document per manifest file: type, then project, then entries."""
+    """One JSON document per manifest file: type, then project, then entries, in the order of first entries."""
     per_type = (docs.groupBy("manifest_file", "session_type")
-                .agg(F.array_sort(F.collect_list(F.struct("project", "entries"))).alias("p"))
-                .select("manifest_file", "session_type",
+                .agg(F.array_sort(F.collect_list(F.struct("first_pos", "project", "entries"))).alias("p"),
+                     F.min("first_pos").alias("first_pos"))
+                .select("manifest_file", "session_type", "first_pos",
                         F.concat(F.lit("{"), F.array_join(F.transform(
                             "p", lambda x: F.concat(_json_string(x["project"]), F.lit(":"), x["entries"])), ","),
                                  F.lit("}")).alias("body")))
     per_file = (per_type.groupBy("manifest_file")
-                .agg(F.array_sort(F.collect_list(F.struct("session_type", "body"))).alias("t"))
+                .agg(F.array_sort(F.collect_list(F.struct("first_pos", "session_type", "body"))).alias("t"))
                 .select("manifest_file", F.concat(F.lit("{"), F.array_join(F.transform(
                     "t", lambda x: F.concat(_json_string(x["session_type"]), F.lit(":"), x["body"])), ","),
                     F.lit("}")).alias("value")))
@@ -58,21 +65,24 @@ def write_manifest_documents(docs: DataFrame, path: str) -> None:
 
 
 def read_manifest_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Manifest rows from documents written by :func:`write_manifest_documents`, entry order kept."""
+    """Manifest entries from documents written by :func:`write_manifest_documents`, numbered in their order."""
     raw = spark.read.option("wholetext", "true").text(path).withColumn("file", F.input_file_name())
     if "manifest_file" not in raw.columns:
         raw = raw.withColumn("manifest_file", F.regexp_extract("file", r"manifest_file=([^/]+)/", 1))
-    doc = raw.select("manifest_file", "file", F.from_json("value", "map<string,map<string,array<variant>>>").alias("d"))
-    rows = (doc.select("manifest_file", "file", F.explode("d").alias("session_type", "m"))
-            .select("manifest_file", "file", "session_type", F.explode("m").alias("project", "items"))
-            .select("manifest_file", "file", "session_type", "project", F.posexplode("items").alias("pos", "el")))
+    doc = raw.select("manifest_file", F.from_json("value", "map<string,map<string,array<variant>>>").alias("d"))
+    rows = (doc.select("manifest_file", F.posexplode("d").alias("type_pos", "session_type", "m"))
+            .select("manifest_file", "type_pos", "session_type", F.posexplode("m").alias("project_pos", "project", "items"))
+            .select("manifest_file", "type_pos", "project_pos", "session_type", "project",
+                    F.posexplode("items").alias("pos", "el")))
+    rows = sequential_positions(rows.withColumn("el", F.to_json("el")), ["manifest_file", "type_pos", "project_pos", "pos"],
+                                name="entry_pos").withColumn("el", F.parse_json("el"))
     obj = F.from_json(F.to_json("el"), "map<string,variant>")
     rows = rows.withColumn("obj", F.when(F.schema_of_variant("el").startswith("OBJECT"), obj))
     rows = rows.select("*", F.explode_outer(F.map_entries("obj")).alias("kv"))
     cfg = F.col("kv.value")
     get = lambda k, t: F.try_variant_get(cfg, f"$.{k}", t)
     return rows.select(
-        "manifest_file", "session_type", "project", "file", "pos",
+        "entry_pos", "manifest_file", "session_type", "project",
         F.coalesce(F.col("kv.key"), F.try_variant_get("el", "$", "string")).alias("source_path"),
         get("idx", "int").alias("idx"), get("day", "int").alias("day"), get("ephys_day", "int").alias("ephys_day"),
         F.to_json(F.try_variant_get(cfg, "$.session_kwargs", "variant")).alias("session_kwargs"),
@@ -85,7 +95,7 @@ def ledger_documents(ledger: DataFrame) -> DataFrame:
 
     A session listed twice keeps only its later row, at that row's position.
     """
-    led = ledger.dropDuplicates(["queue_pos"])
+    led = ledger.dropDuplicates(["process", "queue_pos"])
     w = Window.partitionBy("process", "session_id")
     led = led.withColumn("last", F.max("queue_pos").over(w)).where(F.col("queue_pos") == F.col("last"))
     job = F.when(F.col("job").isNotNull(), F.to_json(F.struct(*[F.col(f"job.{k}").alias(k) for k in JOB_KEYS]),

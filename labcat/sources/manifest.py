@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labcat.functions.keys import print_session_id, with_session_key
+from labcat.functions.options import json_object
 
 
 def manifest_ingest(entries: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def manifest_ingest(entries: DataFrame) -> DataFrame:
         F.col("day"), F.col("ephys_day"), F.col("session_kwargs"), F.col("notes"), F.col("issues"),
         F.coalesce(stype.contains("ephys"), F.lit(False)).alias("is_ephys"),
         F.coalesce(stype.contains("sync") | stype.contains("ephys"), F.lit(False)).alias("is_sync"),
-        (F.col("session_kwargs").isNull() | F.json_object_keys("session_kwargs").isNotNull()).alias("options_valid"),
+        (F.col("session_kwargs").isNull() | json_object(F.col("session_kwargs")).isNotNull()).alias("options_valid"),
         F.col("_k_reason").alias("reason"),
     )
 

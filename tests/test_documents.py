@@ -3,9 +3,11 @@
 import json
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from labcat.sources import exports as EX
+from labcat.sources import manifest as SM
 from labcat.sources.tables import read_table
 
 
@@ -19,6 +21,9 @@ def test_manifest_round_trip(spark, data_dir, tmp_path):
     out = str(tmp_path / "manifest")
     EX.write_manifest_documents(EX.manifest_documents(entries), out)
     back = EX.read_manifest_documents(spark, out)
+    assert SM.manifest_ingest(back).count() == entries.count()
+    section = Window.partitionBy("manifest_file", "session_type", "project").orderBy("entry_pos")
+    back = back.withColumn("pos", F.row_number().over(section) - 1)
     got = sorted((r.manifest_file, r.session_type, r.project, r.pos, r.source_path, r.idx, r.day, r.ephys_day,
                   _norm_kwargs(r.session_kwargs), r.notes, tuple(r.issues)) for r in back.collect())
     rows = entries.orderBy("entry_pos").collect()
@@ -42,7 +47,7 @@ def test_ledger_round_trip(spark, data_dir, tmp_path):
     out = str(tmp_path / "ledger")
     EX.write_ledger_documents(docs, out)
     back = EX.read_ledger_documents(spark, out)
-    led = ledger.dropDuplicates(["queue_pos"])
+    led = ledger.dropDuplicates(["process", "queue_pos"])
     last = led.groupBy("process", "session_id").agg(F.max("queue_pos").alias("queue_pos"))
     kept = led.join(last, ["process", "session_id", "queue_pos"], "inner")
     want = {}
