@@ -55,8 +55,11 @@ def _band_keys(shingles: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     return keys
 
 
-def _paragraphs(docs: DataFrame, least_words: int, shingle: int, bands: tuple[int, int] | None) -> DataFrame:
-    """doc_id, place and digest of every paragraph; with ``bands`` also its shingles and band keys."""
+def _paragraphs(docs: DataFrame, least_words: int, shingle: int, bands: tuple[int, int] | None = None,
+                shingles: bool = False) -> DataFrame:
+    """doc_id, place and digest of every paragraph, and either its band ``keys`` or its ``shingles`` on request."""
+    extra = ["keys"] if bands else ["shingles"] if shingles else []
+
     def each(block: pa.RecordBatch) -> pa.RecordBatch:
         ids, rows = [], []
         for doc, text in zip(block.column("doc_id").to_pylist(), block.column("text").cast(pa.binary()).to_pylist()):
@@ -66,26 +69,29 @@ def _paragraphs(docs: DataFrame, least_words: int, shingle: int, bands: tuple[in
         columns = [pa.array(ids, pa.int64()), pa.array([r[0] for r in rows], pa.int32()),
                    pa.array(np.array([r[1] for r in rows], np.uint64).view(np.int64))]
         if bands:
-            shingles = [r[2] for r in rows] or [np.zeros(0, np.uint64)]
-            keys = _band_keys(shingles, *bands) if rows else np.zeros((0, bands[0]), np.uint64)
-            columns += [lists_of(np.concatenate(shingles).view(np.int64), [len(r[2]) for r in rows], pa.int64()),
-                        lists_of(keys.ravel().view(np.int64), [bands[0]] * len(rows), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "place", "digest", "shingles", "keys"][:len(columns)])
+            keys = _band_keys([r[2] for r in rows], *bands) if rows else np.zeros((0, bands[0]), np.uint64)
+            columns.append(lists_of(keys.ravel().view(np.int64), [bands[0]] * len(rows), pa.int64()))
+        elif shingles:
+            hashes = np.concatenate([np.zeros(0, np.uint64), *(r[2] for r in rows)])
+            columns.append(lists_of(hashes.view(np.int64), [len(r[2]) for r in rows], pa.int64()))
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "place", "digest", *extra])
 
     return map_texts(docs, ["doc_id"], each, "doc_id bigint, place int, digest bigint"
-                     + ", shingles array<bigint>, keys array<bigint>" * bool(bands))
+                     + "".join(f", {name} array<bigint>" for name in extra))
 
 
-def _verified(pairs: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose shingles' Jaccard similarity reaches the threshold."""
-    sets = distinct.select("digest", "shingles")
     both = pairs.where("a != b").distinct().join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(shared >= threshold * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def similar_paragraphs(distinct: DataFrame, threshold: float, bucket_rows: int = 20) -> DataFrame:
-    """Links between distinct paragraphs (digest, shingles, keys) that are alike.
+def similar_paragraphs(distinct: DataFrame, shingles: DataFrame, threshold: float, bucket_rows: int = 20) -> DataFrame:
+    """Links between distinct paragraphs (digest, keys) that are alike.
+
+    ``shingles`` (digest, shingles) may repeat a paragraph; only those that
+    share a bucket are looked at.
 
     In a bucket of up to ``bucket_rows`` all pairs are candidates. In a
     larger one its members are first compared with two of them. Copies of one
@@ -96,11 +102,14 @@ def similar_paragraphs(distinct: DataFrame, threshold: float, bucket_rows: int =
     at = ["band", "key"]
     sizes = members.groupBy(*at).agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
     members = write_and_read(members.join(sizes.where("n > 1"), at), "paragraph-buckets")
+    met = members.select("digest").distinct()
+    sets = write_and_read(shingles.select("digest", "shingles").join(met, "digest", "left_semi").groupBy("digest").agg(
+        F.first("shingles").alias("shingles")), "paragraph-shingles")
     small, large = members.where(F.col("n") <= bucket_rows), members.where(F.col("n") > bucket_rows)
     pairs = small.select(*at, F.col("digest").alias("a")).join(small.select(*at, F.col("digest").alias("b")), at).where(
         "a < b").select("a", "b")
     ends = large.select(F.col("digest").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    links = write_and_read(_verified(pairs.union(ends), distinct, threshold), "paragraph-links")
+    links = write_and_read(_verified(pairs.union(ends), sets, threshold), "paragraph-links")
     if not large.limit(1).count():
         return links
     classes = connected_components(links).withColumnRenamed("node", "digest")
@@ -109,7 +118,7 @@ def similar_paragraphs(distinct: DataFrame, threshold: float, bucket_rows: int =
     main = placed.groupBy(*at, "component").count().groupBy(*at).agg(F.max_by("component", "count").alias("main"))
     rest = placed.join(main, at).where("component != main").select(*at, F.col("digest").alias("a"), F.col("component").alias("own"))
     more = rest.join(placed, at).where("component != own").select("a", F.col("digest").alias("b"))
-    return links.union(_verified(more, distinct, threshold))
+    return links.union(_verified(more, sets, threshold))
 
 
 def repeated_paragraphs(docs: DataFrame, threshold: float = 0.8, least_words: int = 30, shingle: int = 5) -> DataFrame:
@@ -121,9 +130,10 @@ def repeated_paragraphs(docs: DataFrame, threshold: float = 0.8, least_words: in
     """
     bands = tune_bands(threshold)
     distinct = write_and_read(_paragraphs(docs, least_words, shingle, bands).groupBy("digest").agg(
-        F.first("shingles").alias("shingles"), F.first("keys").alias("keys")), "distinct-paragraphs")
-    classes = connected_components(similar_paragraphs(distinct, threshold)).withColumnRenamed("node", "digest")
-    placed = _paragraphs(docs, least_words, shingle, None).join(classes, "digest", "left").select(
+        F.first("keys").alias("keys")), "distinct-paragraphs")
+    shingles = _paragraphs(docs, least_words, shingle, shingles=True)
+    classes = connected_components(similar_paragraphs(distinct, shingles, threshold)).withColumnRenamed("node", "digest")
+    placed = _paragraphs(docs, least_words, shingle).join(classes, "digest", "left").select(
         "doc_id", "place", F.coalesce("component", "digest").alias("component"))
     placed = write_and_read(placed, "placed-paragraphs")
     repeated = placed.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))

@@ -213,8 +213,9 @@ def test_repeated_paragraphs_are_linked_and_others_left_alone(spark):
 def test_crowded_buckets_lose_no_link(spark):
     words = prose(8, 80).split()
     texts = [" ".join([*words[:k], f"new{k}", *words[k + 1:]]) for k in range(40)]
-    distinct = paragraph_dedup._paragraphs(documents(spark, texts), 30, 5, (10, 4)).select("digest", "shingles", "keys")
-    links = paragraph_dedup.similar_paragraphs(distinct, 0.8, bucket_rows=2)
+    distinct = paragraph_dedup._paragraphs(documents(spark, texts), 30, 5, (10, 4)).select("digest", "keys")
+    shingles = paragraph_dedup._paragraphs(documents(spark, texts), 30, 5, shingles=True)
+    links = paragraph_dedup.similar_paragraphs(distinct, shingles, 0.8, bucket_rows=2)
     assert len({r.component for r in components.connected_components(links).collect()}) == 1
 
 
