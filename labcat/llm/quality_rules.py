@@ -68,7 +68,11 @@ _CELLS = "cell string, centre array<double>, precision array<double>"
 
 
 def _estimate(rows: DataFrame, share: float, steps: int) -> DataFrame:
-    """Centre and precision of the closest ``share`` of each cell's rows."""
+    """Centre and precision of the closest ``share`` of each cell's rows.
+
+    What joins the rows by cell is written first: its size is then known, so
+    a small table is broadcast and the rows of a large cell stay where they are.
+    """
     quartiles = rows.groupBy("cell").agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name)
                                            for name in NAMES))
     start = quartiles.select("cell", F.array(*(F.col(name)[1] for name in NAMES)).alias("centre"), F.array(*(
@@ -77,7 +81,8 @@ def _estimate(rows: DataFrame, share: float, steps: int) -> DataFrame:
     cells = write_and_read(start.mapInPandas(_with_precision, _CELLS), "outlier-cells")
     for _ in range(steps):
         measured = rows.join(cells, "cell").withColumn("distance", _distance())
-        limits = measured.groupBy("cell").agg(F.percentile_approx("distance", share, 1000).alias("limit"))
+        limits = write_and_read(measured.groupBy("cell").agg(
+            F.percentile_approx("distance", share, 1000).alias("limit")), "outlier-limits")
         closest = measured.join(limits, "cell").where("distance <= limit")
         moments = closest.groupBy("cell").agg(F.array(*map(F.avg, NAMES)).alias("centre"), F.array(*(
             F.covar_pop(NAMES[i], NAMES[j]) for i, j in PAIRS)).alias("covariance"))
@@ -101,7 +106,8 @@ def quality_verdicts(docs: DataFrame, least_words: int = 20, most_repeated: floa
     own = F.concat_ws("/", F.lit("in"), F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit("")))
     rows = counts.select("*", own.alias("own"), *(F.expr(e).alias(name) for name, (e, _) in FEATURES.items()))
     passing = rows.where(~F.col("base_failed"))
-    large = passing.groupBy("own").count().where(F.col("count") >= least_rows).select("own", F.col("own").alias("cell"))
+    large = write_and_read(passing.groupBy("own").count().where(F.col("count") >= least_rows).select(
+        "own", F.col("own").alias("cell")), "large-cells")
     placed = rows.join(large, "own", "left").withColumn("cell", F.coalesce("cell", F.lit(ALL)))
     learned = placed.where(~F.col("base_failed")).withColumn(
         "cell", F.explode(F.array_distinct(F.array(F.col("cell"), F.lit(ALL)))))
