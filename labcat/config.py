@@ -20,6 +20,8 @@ class CatalogConfig:
     ibl_root: str = "s3://lab-scratch/ccf-annotations/ibl"
     # Cached session components.
     cache_root: str = "s3://lab-scratch/session-caches"
+    # Sessions exported as NWB files.
+    nwb_root: str = "s3://lab-scratch/nwb"
     # Project given to sessions that only the training sheets know.
     default_project: str = "DynamicRouting"
     # Sheet folders of the two training workbook sources and the tracking sheet.

@@ -71,14 +71,6 @@ def subject_ages(sessions: DataFrame, acq_index: DataFrame, roster: DataFrame) -
                     F.round(secs / 86400.0, 0).cast("int").alias("age_days"))
 
 
-def electrode_view(electrodes: DataFrame, electrode_groups: DataFrame) -> DataFrame:
-    """Electrode id, coordinates and region with its group's name, joined on session and group name."""
-    g = electrode_groups.select("session_id", F.col("name").alias("group"),
-                                F.col("location").alias("group_location"))
-    return (electrodes.join(g, ["session_id", "group"], "inner")
-            .select("session_id", "group", "channel_index", "x", "y", "z", "location", "group_location"))
-
-
 def validate_constraints(tables: dict[str, DataFrame], rules: list[dict]) -> DataFrame:
     """Rows that break declared rules, as ``(table, rule, kind, key, n)``.
 

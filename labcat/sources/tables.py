@@ -51,6 +51,11 @@ SCHEMAS: dict[str, str] = {
     "session_epochs": (
         "session_id string, tags array<string>, start_time double, stop_time double, notes string"
     ),
+    "electrode_groups": "session_id string, name string, description string, device bigint, location string",
+    "electrodes": (
+        "session_id string, group_name string, channel_index bigint, x double, y double, z double, "
+        "imp double, location string, filtering string, reference string"
+    ),
     "process_catalog": (
         "process string, flag string, needs_video boolean, prerequisite string, input_kind string"
     ),

@@ -26,12 +26,3 @@ def test_record_changes_delete_then_add(spark):
     out = RC.apply_record_changes(t, adds, deletes, ["k", "v"])
     assert sorted(map(tuple, out.collect())) == [("a", 1.0, "x2"), ("c", 3.0, "z"), ("d", 4.0, "w")]
     assert RC.read_records(out, k="c").count() == 1
-
-
-def test_electrode_view_joins_on_live_key(spark):
-    e = spark.createDataFrame([("s", "probeA", 1, 0.0, 1.0, 2.0, "CA1")],
-                              "session_id string, group string, channel_index int, x double, y double, z double, location string")
-    g = spark.createDataFrame([("s", "probeA", "hippocampus"), ("s", "probeB", "cortex")],
-                              "session_id string, name string, location string")
-    rows = RC.electrode_view(e, g).collect()
-    assert [(r.group, r.channel_index, r.location, r.group_location) for r in rows] == [("probeA", 1, "CA1", "hippocampus")]
