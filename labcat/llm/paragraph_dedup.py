@@ -87,6 +87,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.where(shared >= threshold * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def _commonness(sets: DataFrame) -> DataFrame:
+    """Each paragraph's shingles: their number, how many another paragraph has too, and in how many they are on average."""
+    each = sets.select("digest", F.explode("shingles").alias("shingle"))
+    return each.join(each.groupBy("shingle").agg(F.count("*").alias("n")), "shingle").groupBy("digest").agg(
+        F.count("*").alias("size"), F.count_if(F.col("n") > 1).alias("shared"), F.avg("n").alias("common"))
+
+
 def similar_paragraphs(distinct: DataFrame, shingles: DataFrame, threshold: float, bucket_rows: int = 20) -> DataFrame:
     """Links between distinct paragraphs (digest, keys) that are alike.
 
@@ -94,13 +101,14 @@ def similar_paragraphs(distinct: DataFrame, shingles: DataFrame, threshold: floa
     share a bucket are looked at.
 
     In a bucket of up to ``bucket_rows`` all pairs are candidates. In a
-    larger one its members are first compared with two of them. Copies of one
-    text come together that way, and only members outside the bucket's
-    largest class are then compared with all of it.
+    larger one its members are first compared with the one whose shingles are
+    the most common: changed copies of one text are most like that text.
+    Members outside the bucket's largest class are then compared with all of
+    it, unless they have too many shingles that no other paragraph has.
     """
     members = distinct.select("digest", F.posexplode("keys").alias("band", "key"))
     at = ["band", "key"]
-    sizes = members.groupBy(*at).agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+    sizes = members.groupBy(*at).agg(F.count("*").alias("n"))
     members = write_and_read(members.join(sizes.where("n > 1"), at), "paragraph-buckets")
     met = members.select("digest").distinct()
     sets = write_and_read(shingles.select("digest", "shingles").join(met, "digest", "left_semi").groupBy("digest").agg(
@@ -108,16 +116,25 @@ def similar_paragraphs(distinct: DataFrame, shingles: DataFrame, threshold: floa
     small, large = members.where(F.col("n") <= bucket_rows), members.where(F.col("n") > bucket_rows)
     pairs = small.select(*at, F.col("digest").alias("a")).join(small.select(*at, F.col("digest").alias("b")), at).where(
         "a < b").select("a", "b")
-    ends = large.select(F.col("digest").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    links = write_and_read(_verified(pairs.union(ends), sets, threshold), "paragraph-links")
-    if not large.limit(1).count():
+    crowded = write_and_read(_commonness(sets.join(large.select("digest").distinct(), "digest", "left_semi")),
+                             "crowded-paragraphs")
+    large = large.select(*at, "digest").join(crowded, "digest")
+    centres = large.groupBy(*at).agg(F.max_by("digest", F.struct("common", "digest")).alias("b"))
+    pairs = pairs.union(large.join(centres, at).select(F.col("digest").alias("a"), "b"))
+    links = write_and_read(_verified(pairs, sets, threshold), "paragraph-links")
+    if crowded.isEmpty():
         return links
     classes = connected_components(links).withColumnRenamed("node", "digest")
     placed = write_and_read(large.join(classes, "digest", "left").select(
-        *at, "digest", F.coalesce("component", "digest").alias("component")), "crowded-buckets")
+        *at, "digest", "size", "shared", F.coalesce("component", "digest").alias("component")), "crowded-buckets")
     main = placed.groupBy(*at, "component").count().groupBy(*at).agg(F.max_by("component", "count").alias("main"))
-    rest = placed.join(main, at).where("component != main").select(*at, F.col("digest").alias("a"), F.col("component").alias("own"))
-    more = rest.join(placed, at).where("component != own").select("a", F.col("digest").alias("b"))
+    rest = placed.join(main, at).where("component != main").select(
+        *at, F.col("digest").alias("a"), F.col("component").alias("own"), F.col("size").alias("a_size"),
+        F.col("shared").alias("a_shared"))
+    # The most that two paragraphs can have in common, against what the threshold asks for.
+    possible = F.least("shared", "a_shared") * (1 + threshold) >= threshold * (F.col("size") + F.col("a_size")) - 1e-6
+    more = rest.join(placed, at).where((F.col("component") != F.col("own")) & possible).select(
+        F.least("a", "digest").alias("a"), F.greatest("a", "digest").alias("b"))
     return links.union(_verified(more, sets, threshold))
 
 
