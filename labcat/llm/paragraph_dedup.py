@@ -5,13 +5,19 @@ together paragraphs whose five-word shingles are alike, exact Jaccard
 similarity verifies them, and connected components make classes; every
 occurrence but a class's first is marked for removal. Equal paragraphs are
 compared once.
+
+Passages that documents share inside different lines, or across several, are
+found by winnowing: of every few consecutive word windows of a text, wherever
+its lines break, the one with the least hash is looked up in all documents.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labcat.llm.blocks import lists_of, map_texts
@@ -42,6 +48,30 @@ def paragraph_shingles(text: bytes, least_words: int, shingle: int) -> list[tupl
     return found
 
 
+def text_pieces(text: bytes, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First word, line of the first and of the last word, and digest of the pieces that stand for a text.
+
+    Pieces are ``length`` words in ASCII lower case. Any ``length + window - 1``
+    words that two texts share hold a piece that is chosen in both.
+    """
+    import xxhash
+
+    lines = [line.split() for line in text.lower().split(b"\n")]
+    counts = np.fromiter(map(len, lines), np.int64, len(lines))
+    n = int(counts.sum()) - length + 1
+    if n < 1:
+        return np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint64)
+    words = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(lines)), np.uint64, n + length - 1)
+    digests = np.zeros(n, np.uint64)
+    for k in range(length):
+        digests = digests * np.uint64(0x9E3779B97F4A7C15) + words[k:k + n]
+    digests ^= digests >> np.uint64(29)
+    least = np.lib.stride_tricks.sliding_window_view(digests, min(window, n)).argmin(axis=1)
+    starts = np.unique(least + np.arange(len(least)))
+    line_of = np.repeat(np.arange(len(lines), dtype=np.int32), counts)
+    return starts.astype(np.int32), line_of[starts], line_of[starts + length - 1], digests[starts]
+
+
 def _band_keys(shingles: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     """One key for each paragraph and band, from the least hash under each of bands x rows permutations."""
     factors = np.random.default_rng(3).integers(0, 1 << 63, (bands * rows, 2), np.uint64) * 2 + 1
@@ -138,12 +168,48 @@ def similar_paragraphs(distinct: DataFrame, shingles: DataFrame, threshold: floa
     return links.union(_verified(more, sets, threshold))
 
 
+def _pieces(docs: DataFrame, length: int, window: int) -> DataFrame:
+    def each(block: pa.RecordBatch) -> pa.RecordBatch:
+        found = [text_pieces(text, length, window) for text in block.column("text").cast(pa.binary()).to_pylist()]
+        ids = np.repeat(block.column("doc_id").to_numpy(zero_copy_only=False), [len(f[0]) for f in found])
+        start, place, last, digest = map(np.concatenate, zip(*found))
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *map(pa.array, (
+            start, place, last, digest.view(np.int64)))], names=["doc_id", "start", "place", "last", "digest"])
+
+    return map_texts(docs, ["doc_id"], each, "doc_id bigint, start int, place int, last int, digest bigint")
+
+
+def shared_passages(docs: DataFrame, lines: DataFrame, length: int = 16, window: int = 7) -> DataFrame:
+    """Passages that an earlier or later document has too, outside the given ``lines`` (doc_id, place).
+
+    Every ``length + window - 1`` words in a row that two documents share are
+    found. With the defaults, so is each passage of 30 words or more that
+    reaches a similarity of 0.8: the words between its changes are enough.
+    ``place`` is the line in which a passage begins, ``start`` and ``stop``
+    are its words, counted over the whole text.
+    """
+    pieces = _pieces(docs, length, window)
+    # Written first: a small table is then broadcast, and the pieces stay where they are.
+    shared = write_and_read(pieces.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias(
+        "other")).where("first_doc_id != other").drop("other"), "shared-pieces")
+    inside = lines.select("doc_id", "place", F.col("place").alias("last")).distinct()
+    found = pieces.join(shared, "digest").join(inside, ["doc_id", "place", "last"], "left_anti")
+    same = Window.partitionBy("doc_id", "first_doc_id").orderBy("start")
+    begins = F.coalesce(F.col("start") > F.lag("start").over(same) + length, F.lit(True)).cast("int")
+    numbered = found.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(same))
+    return numbered.groupBy("doc_id", "first_doc_id", "passage").agg(
+        F.min("place").alias("place"), F.min("start").alias("start"), (F.max("start") + length).alias("stop")).select(
+        "doc_id", "place", "first_doc_id", (F.col("doc_id") != F.col("first_doc_id")).alias("removed"), "start", "stop")
+
+
 def repeated_paragraphs(docs: DataFrame, threshold: float = 0.8, least_words: int = 30, shingle: int = 5) -> DataFrame:
-    """Paragraphs that occur more than once: doc_id, ``place`` (line), ``first_doc_id`` and ``removed``.
+    """Text that occurs more than once: doc_id, ``place`` (line), ``first_doc_id``, ``removed``, ``start`` and ``stop``.
 
     ``first_doc_id`` holds the class's first occurrence, which alone is not
     ``removed``. Paragraphs without a like are not returned, nor are null,
     empty and short texts. Rows that repeat a doc_id repeat its paragraphs.
+    Passages outside such paragraphs follow, with their first and last word
+    (``start``, ``stop``); a whole paragraph has null there.
     """
     bands = tune_bands(threshold)
     distinct = write_and_read(_paragraphs(docs, least_words, shingle, bands).groupBy("digest").agg(
@@ -154,6 +220,8 @@ def repeated_paragraphs(docs: DataFrame, threshold: float = 0.8, least_words: in
         "doc_id", "place", F.coalesce("component", "digest").alias("component"))
     placed = write_and_read(placed, "placed-paragraphs")
     repeated = placed.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
-    return placed.join(repeated.where("n > 1"), "component").select(
+    lines = write_and_read(placed.join(repeated.where("n > 1"), "component").select(
         "doc_id", "place", F.col("first.doc_id").alias("first_doc_id"),
-        (F.struct("doc_id", "place") != F.col("first")).alias("removed"))
+        (F.struct("doc_id", "place") != F.col("first")).alias("removed")), "repeated-paragraphs")
+    whole = F.lit(None).cast("int")
+    return lines.select("*", whole.alias("start"), whole.alias("stop")).union(shared_passages(docs, lines))

@@ -210,6 +210,17 @@ def test_repeated_paragraphs_are_linked_and_others_left_alone(spark):
         (n, 1, n, False), (n + 1, 0, n, True), (n + 2, 1, n, True)}
 
 
+def test_passages_are_found_wherever_lines_break(spark):
+    words = prose(7, 50).split()
+    one_line = f"{prose(30, 80)} {' '.join(words)} {prose(31, 80)}"
+    short_lines = "\n".join([prose(32, 4), *(" ".join(words[k:k + 4]) for k in range(0, 50, 4)), prose(33, 4)])
+    changed = f"{prose(34, 90)} {' '.join([*words[:25], 'other', *words[26:]])} {prose(35, 90)}"
+    rows = paragraph_dedup.repeated_paragraphs(documents(spark, [one_line, short_lines, changed, prose(36, 200)])).collect()
+    assert {r.doc_id: r.removed for r in rows} == {0: False, 1: True, 2: True} and {r.first_doc_id for r in rows} == {0}
+    bounds = {0: (80, 130), 1: (4, 54), 2: (90, 140)}
+    assert all(bounds[r.doc_id][0] <= r.start < r.stop <= bounds[r.doc_id][1] for r in rows)
+
+
 def test_crowded_buckets_lose_no_link(spark):
     words = prose(8, 80).split()
     texts = [" ".join([*words[:k], f"new{k}", *words[k + 1:]]) for k in range(40)]
