@@ -202,7 +202,7 @@ def shared_passages(docs: DataFrame, lines: DataFrame, length: int = 16, window:
         "doc_id", "place", "first_doc_id", (F.col("doc_id") != F.col("first_doc_id")).alias("removed"), "start", "stop")
 
 
-def repeated_paragraphs(docs: DataFrame, threshold: float = 0.8, least_words: int = 30, shingle: int = 5) -> DataFrame:
+def repeated_paragraphs(docs: DataFrame, threshold: float = 0.8, least_words: int = 5, shingle: int = 5) -> DataFrame:
     """Text that occurs more than once: doc_id, ``place`` (line), ``first_doc_id``, ``removed``, ``start`` and ``stop``.
 
     ``first_doc_id`` holds the class's first occurrence, which alone is not

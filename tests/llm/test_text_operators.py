@@ -221,6 +221,12 @@ def test_passages_are_found_wherever_lines_break(spark):
     assert all(bounds[r.doc_id][0] <= r.start < r.stop <= bounds[r.doc_id][1] for r in rows)
 
 
+def test_short_paragraphs_are_compared_too(spark):
+    texts = [f"{prose(40, 40)}\n{prose(7, 10)}", f"{prose(7, 10)}\n{prose(41, 40)}", prose(42, 10)]
+    rows = paragraph_dedup.repeated_paragraphs(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.place, r.first_doc_id, r.removed) for r in rows} == {(0, 1, 0, False), (1, 0, 0, True)}
+
+
 def test_crowded_buckets_lose_no_link(spark):
     words = prose(8, 80).split()
     texts = [" ".join([*words[:k], f"new{k}", *words[k + 1:]]) for k in range(40)]
