@@ -4,7 +4,8 @@ Each document's statistics become a vector on log scales. For every language
 and source, concentration steps find the location and covariance of the
 three quarters of documents that lie closest together (the minimum
 covariance determinant), so junk does not stretch the estimate that judges
-it. A document is rejected when its squared Mahalanobis distance exceeds a
+it. The fewer documents a source has, the more the estimate of its language
+counts, and for a rare language that of all documents. A document is rejected when its squared Mahalanobis distance exceeds a
 chi-squared quantile.
 """
 
@@ -54,7 +55,7 @@ def _with_precision(batches):
     """Turns each cell's covariance into its regularised inverse."""
     for cells in batches:
         inverses = []
-        for upper in cells.pop("covariance"):
+        for upper in cells["covariance"]:
             full = np.zeros((len(NAMES), len(NAMES)))
             for value, (i, j) in zip(upper, PAIRS):
                 full[i, j] = full[j, i] = value
@@ -64,7 +65,27 @@ def _with_precision(batches):
         yield cells
 
 
-_CELLS = "cell string, centre array<double>, precision array<double>"
+_CELLS = "cell string, centre array<double>, covariance array<double>, precision array<double>"
+
+
+def _shrunk(cells: DataFrame, parent: str, rows: int, apart: bool) -> DataFrame:
+    """Mixes each cell's estimate, of ``n`` documents, with its parent's as if that stood for ``rows`` documents.
+
+    A cell without documents takes its parent's. ``apart`` adds the spread
+    between the two centres, for cells that may rightly differ from their parent.
+    """
+    n = F.coalesce("n", F.lit(0))
+    share = n / (n + rows)
+
+    def mixed(name: str) -> Column:
+        both = F.zip_with(name, f"{parent}_{name}", lambda own, other: own * share + other * (1 - share))
+        return F.coalesce(both, F.col(f"{parent}_{name}"))
+
+    off = [F.col("centre")[i] - F.col(f"{parent}_centre")[i] for i in range(len(NAMES))]
+    between = F.array(*(F.coalesce(share * (1 - share) * off[i] * off[j], F.lit(0.0)) if apart else F.lit(0.0)
+                        for i, j in PAIRS))
+    return cells.select("cell", mixed("centre").alias("centre"), F.zip_with(
+        mixed("covariance"), between, lambda a, b: a + b).alias("covariance"))
 
 
 def _estimate(rows: DataFrame, share: float, steps: int) -> DataFrame:
@@ -96,23 +117,31 @@ def quality_verdicts(docs: DataFrame, least_words: int = 20, most_repeated: floa
 
     ``base_failed``: fewer than ``least_words`` words, or more than
     ``most_repeated`` of them in windows that the text repeats; null and
-    empty texts fail so. Languages and sources (null read as empty) with
-    fewer than ``least_rows`` documents that pass are judged by the estimate
-    over all documents. Repeated rows each get the same verdict.
+    empty texts fail so. A source's estimate is mixed with its language's as if
+    that stood for ``least_rows`` documents, and a language's likewise with that
+    of all documents. Null languages and sources are read as empty. Repeated
+    rows each get the same verdict.
     """
     counts = document_statistics(docs, ["lang", "source"])
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     counts = write_and_read(counts.withColumn("base_failed", failed), "document-statistics")
+    language = F.concat_ws("/", F.lit("of"), F.coalesce("lang", F.lit("")))
     own = F.concat_ws("/", F.lit("in"), F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit("")))
-    rows = counts.select("*", own.alias("own"), *(F.expr(e).alias(name) for name, (e, _) in FEATURES.items()))
-    passing = rows.where(~F.col("base_failed"))
-    large = write_and_read(passing.groupBy("own").count().where(F.col("count") >= least_rows).select(
-        "own", F.col("own").alias("cell")), "large-cells")
-    placed = rows.join(large, "own", "left").withColumn("cell", F.coalesce("cell", F.lit(ALL)))
-    learned = placed.where(~F.col("base_failed")).withColumn(
-        "cell", F.explode(F.array_distinct(F.array(F.col("cell"), F.lit(ALL)))))
-    cells = _estimate(learned.select("cell", *NAMES), share, steps)
+    rows = counts.select("*", own.alias("cell"), language.alias("language"), *(
+        F.expr(e).alias(name) for name, (e, _) in FEATURES.items()))
+    learned = rows.where(~F.col("base_failed")).select(
+        F.explode(F.array("cell", "language", F.lit(ALL))).alias("cell"), *NAMES)
+    found = _estimate(learned, share, steps).drop("precision").join(
+        learned.groupBy("cell").agg(F.count("*").alias("n")), "cell")
+    found = write_and_read(found, "outlier-estimates")
+    whole = found.where(F.col("cell") == ALL).select(F.col("centre").alias("all_centre"), F.col("covariance").alias(
+        "all_covariance"))
+    places = write_and_read(rows.select("cell", "language").distinct(), "outlier-places")
+    languages = places.select(F.col("language").alias("cell")).distinct().join(found, "cell", "left").crossJoin(whole)
+    languages = _shrunk(languages, "all", least_rows, apart=True).toDF("language", "language_centre", "language_covariance")
+    cells = _shrunk(places.join(found, "cell", "left").join(languages, "language"), "language", least_rows, apart=False)
+    cells = write_and_read(cells.mapInPandas(_with_precision, _CELLS), "outlier-cells")
     limit = chi_squared_quantile(confidence, len(NAMES))
-    judged = placed.join(cells, "cell", "left").withColumn("distance", _distance())
+    judged = rows.join(cells, "cell", "left").withColumn("distance", _distance())
     return judged.select(*counts.columns, "distance", (
         ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)).alias("kept"))

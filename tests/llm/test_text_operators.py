@@ -89,6 +89,16 @@ def test_quality_rules_reject_outliers_and_keep_prose(spark):
     assert quality_rules.quality_verdicts(documents(spark, ODD).limit(0)).count() == 0
 
 
+def test_quality_rules_keep_small_sources_of_another_language(spark):
+    # Made-up text: long words without capitals, as in languages that put no spaces between words.
+    texts = [("en", "web", prose(i, 80)) for i in range(200)]
+    texts += [("th", f"s{i % 6}", re.sub(r"(\w+) (\w+) (\w+)", r"\1\2\3", prose(300 + i, 240))) for i in range(30)]
+    texts += [("en", "junk", re.sub(" ", "*** ", prose(400 + i, 60)).upper()) for i in range(4)]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, lang string, source string, text string")
+    kept = {r.doc_id for r in quality_rules.quality_verdicts(docs).collect() if r.kept}
+    assert kept >= set(range(200, 230)) and not kept & set(range(230, 234))
+
+
 def test_chi_squared_quantile():
     assert quality_rules.chi_squared_quantile(0.999, 6) == pytest.approx(22.458, rel=0.01)
 
