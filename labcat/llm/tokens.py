@@ -3,8 +3,9 @@
 The split pattern of this vocabulary never joins a word with the space that
 follows it, so a text's ids are the ids of its space-separated units in a
 row. Units repeat, so their ids are kept in a dictionary of bounded size and
-only new units are encoded. Texts with two spaces in a row, where a run of
-spaces can be one token, are encoded whole.
+only new units are encoded. Texts in which a run of spaces can be one token
+are encoded whole: those with two spaces in a row, or with single and no-break
+spaces by turns, as text taken from HTML has.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import numpy as np
 # The published split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+NO_BREAK = "\u00a0"
+
 
 class BytePairEncoder:
     """Encodes texts to little-endian 32-bit ids; special-token strings in a text are ordinary text."""
@@ -33,14 +36,14 @@ class BytePairEncoder:
         self._most = most_units
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        # A text's first unit has no space before it; a text with two spaces in a row is one unit.
-        firsts, units = zip(*((text, []) if "  " in text else (parts[0], parts[1:])
+        # A text's first unit has no space before it; a text whose spaces can be joined is one unit.
+        firsts, units = zip(*((text, []) if "  " in text or f" {NO_BREAK} {NO_BREAK}" in text else (parts[0], parts[1:])
                               for text in texts for parts in [text.split(" ")])) if texts else ((), ())
         new = set().union(*units)
         if len(self._units) + len(new) > self._most:
             self._units.clear()
         if new := new.difference(self._units):
-            self._learn(list(new))
+            self._learn(sorted(new, key=NO_BREAK.__eq__))  # last, where no other unit can join it
         known = self._units.__getitem__
         return [self._ids(first) + b"".join(map(known, u)) for first, u in zip(firsts, units)]
 

@@ -45,6 +45,15 @@ def test_ids_equal_the_tokenizer_and_pack_without_gaps(spark):
         assert [offset for offset, _ in inside] == [0, *ends[:-1]] and ends[-1] <= 64
 
 
+def test_spaces_and_no_break_spaces_by_turns_have_the_tokenizer_ids():
+    from tokenizers import Tokenizer
+
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a \u00a0 \u00a0 b", "a \u00a0 b \u00a0\u00a0 c \u00a0d", "\u00a0 \u00a0 \u00a0 a"]
+    ids = tokens.BytePairEncoder(packing.default_rank_file()).encode(texts)
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [known.encode(t).ids for t in texts]
+
+
 def test_best_fit_takes_the_tightest_window():
     windows, offsets, used = packing.best_fit_decreasing([6, 5, 4, 3, 2], 10)
     assert (windows, offsets, used) == ([0, 1, 0, 1, 1], [0, 0, 6, 5, 8], 2)
