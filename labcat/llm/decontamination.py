@@ -17,17 +17,15 @@ from pyspark.sql import functions as F
 
 from labcat.session import write_and_read
 
-# Runs of these characters separate words; texts still have their capital letters.
+# Runs of these characters separate words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BROADCAST_ROWS = 100_000  # windows that are broadcast at once; a larger benchmark is searched for in several passes
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, SEPARATORS), "")
-
-
-def _ascii_lower(word: Column) -> Column:
-    return F.translate(word, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    """Words in ASCII lower case; other letters stay, as their lower case can depend on their neighbours."""
+    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.array_remove(F.split(lower, SEPARATORS), "")
 
 
 def benchmark_windows(items: DataFrame, size: int = 10) -> DataFrame:
@@ -35,7 +33,7 @@ def benchmark_windows(items: DataFrame, size: int = 10) -> DataFrame:
 
     Null texts and texts without words have no window.
     """
-    words = items.select("item_id", F.transform(_words(F.col("text")), _ascii_lower).alias("words")).where(
+    words = items.select("item_id", _words(F.col("text")).alias("words")).where(
         F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
     windows = words.select("item_id", F.explode(F.transform(starts, lambda s: F.slice("words", s, size))).alias("window"))
@@ -55,38 +53,32 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> Dat
     read as one. An empty benchmark hits nothing.
     """
     windows = write_and_read(benchmark_windows(items, size), "benchmark-windows")
-    # Words are matched in lower case of any letter first, and exactly afterwards.
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    lower = texts.select("doc_id", "text", _words(F.lower("text")).alias("words"))
+    texts = docs.select("doc_id", _words(F.coalesce("text", F.lit(""))).alias("words"))
 
-    vocabulary = write_and_read(windows.select(F.explode("window").alias("word")).select(
-        F.lower("word").alias("word")).distinct(), "benchmark-words")
-    counts = reduce(DataFrame.union, (lower.select(F.explode("words").alias("word")).join(block, "word").groupBy(
+    vocabulary = write_and_read(windows.select(F.explode("window").alias("word")).distinct(), "benchmark-words")
+    counts = reduce(DataFrame.union, (texts.select(F.explode("words").alias("word")).join(block, "word").groupBy(
         "word").count() for block in _blocks(vocabulary)), vocabulary.select("word", F.lit(0).alias("count")).limit(0))
     rarity = write_and_read(vocabulary.join(counts, "word", "left").fillna(0, ["count"]), "benchmark-rarity")
-    spelled = windows.select("window", "items", F.posexplode("window").alias("place", "word")).withColumn(
-        "word", F.lower("word"))
+    spelled = windows.select("window", "items", F.posexplode("window").alias("place", "word"))
     rarest = spelled.join(rarity, "word").groupBy("window").agg(
         F.first("items").alias("items"), F.min(F.struct("count", "word", "place")).alias("rarest"))
     # An empty word marks one row of every document, which carries its number of words.
     marker = F.lit("").alias("word"), F.lit(None).cast("int").alias("place")
-    prefixes = rarest.select("window", F.transform("window", F.lower).alias("folded"), "items", "rarest.word",
-                             "rarest.place")
+    prefixes = rarest.select("window", "items", "rarest.word", "rarest.place")
     every = docs.sparkSession.range(1).select(
-        F.lit(None).cast("array<string>").alias("window"), F.lit(None).cast("array<string>").alias("folded"),
-        F.lit(None).cast(dict(windows.dtypes)["items"]).alias("items"), *marker)
+        F.lit(None).cast("array<string>").alias("window"), F.lit(None).cast(dict(windows.dtypes)["items"]).alias("items"),
+        *marker)
     prefixes = write_and_read(prefixes.unionByName(every), "benchmark-prefixes")
 
     # These steps compile to one loop over a document's words; lambda functions here would copy the text for each word.
-    placed = lower.select("doc_id", "text", "words", F.posexplode(F.concat(F.array(F.lit("")), "words")).alias(
+    placed = texts.select("doc_id", "words", F.posexplode(F.concat(F.array(F.lit("")), "words")).alias(
         "position", "word"))
     start = F.col("position") - F.col("place")  # of the window, from 1
     length = F.size("window")
     inside = (start >= 1) & (start + length - 1 <= F.size("words"))
-    same = F.slice("words", start, length) == F.col("folded")
-    exact = _ascii_lower(F.array_join(F.slice(_words(F.col("text")), start, length), " ")) == F.array_join("window", " ")
+    same = F.slice("words", start, length) == F.col("window")
     found = reduce(DataFrame.union, (placed.join(block, "word").where(
-        F.col("place").isNull() | F.when(inside, F.when(same, exact))) for block in _blocks(prefixes)))
+        F.col("place").isNull() | F.when(inside, same)) for block in _blocks(prefixes)))
     found = found.select("doc_id", F.size("words").alias("n_words"), F.when(F.col("place").isNotNull(), start).alias(
         "start"), length.alias("length"), "items")
     return _summed(found)

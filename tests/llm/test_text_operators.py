@@ -149,6 +149,13 @@ def test_contamination_equals_plain_search(spark):
     assert {r.n_words for r in decontamination.find_contamination(documents(spark, ["a b"]), items.limit(0)).collect()} == {2}
 
 
+def test_contamination_finds_greek_initials(spark):
+    passage = "Ο Δ.Σ. είναι εδώ"
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    row = decontamination.find_contamination(documents(spark, [f"x {passage} y"]), items).first()
+    assert (row.n_words, row.n_hit) == (7, 5)
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 @pytest.mark.parametrize("bucket_rows", [0, 50])
 def test_near_links_join_what_is_near(spark, distance, bucket_rows):
