@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcat.llm.decontamination import find_contamination
+from labcat.llm.language_id import identify_languages
 from labcat.llm.packing import default_rank_file, pack_documents
 from labcat.llm.paragraph_dedup import repeated_paragraphs
 from labcat.llm.quality_classifier import score_quality
@@ -99,3 +100,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under the unigram vocabulary."""
     return count_tokens(read(spark, folder, "documents"), default_model_file())
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the other four fifths' known languages for a held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = identify_languages(read(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
