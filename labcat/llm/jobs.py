@@ -12,6 +12,7 @@ from labcat.llm.decontamination import find_contamination
 from labcat.llm.language_id import identify_languages
 from labcat.llm.packing import default_rank_file, pack_documents
 from labcat.llm.paragraph_dedup import repeated_paragraphs
+from labcat.llm.phrases import collocations
 from labcat.llm.quality_classifier import score_quality
 from labcat.llm.quality_rules import quality_verdicts
 from labcat.llm.sharding import shard_by_tree, text_position
@@ -107,3 +108,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = identify_languages(read(spark, folder, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most, of those that occur 100 times or more."""
+    return collocations(read(spark, folder, "documents"))
