@@ -182,12 +182,10 @@ def _merged(blocks: DataFrame, bits: int, least: int) -> DataFrame:
         ids = np.where(frequent, 1 + number + ((np.cumsum(frequent) - 1) << bits), 0)
         if ids.max() > 0xFFFFFFFF:
             raise OverflowError("more frequent phrases of one size than 32 bits can number")
-        if not frequent.any():
-            return pd.DataFrame({"block": [], "keys": [], "ids": [], "counts": []})
         of_entry = np.zeros(len(keys), np.int64)
         of_entry[order] = np.repeat(ids, np.diff(np.append(firsts, len(keys))))
         plain = lambda some: gather(some).view(np.int64)
-        out = [(None, plain(keys[order[firsts[frequent]]]), ids[frequent], totals[frequent])]
+        out = [(None, plain(keys[order[firsts[frequent]]]), ids[frequent], totals[frequent])] if frequent.any() else []
         ends = np.cumsum([len(part[0]) for part in parts])
         for block, a, b in zip(rows["block"], np.append(0, ends), ends):
             hit = a + np.flatnonzero(of_entry[a:b])
