@@ -29,7 +29,7 @@ from labcat.functions.numbering import sequential_positions
 from labcat.llm.blocks import text_blocks
 from labcat.session import write_and_read
 
-BLOCK_BYTES = 16 << 20  # text that is counted together
+BLOCK_BYTES = 8 << 20  # text that is counted together
 RANGE_WORDS = 2 << 20  # words of the corpus for each range of keys
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes(46 if b in _BREAKS else b | 32 if 65 <= b <= 90 else 32 if b == 9 else b for b in range(256))
@@ -129,7 +129,7 @@ def _pairs(numbers: np.ndarray) -> np.ndarray:
 
 
 def _advance(blocks: DataFrame, known: DataFrame, bits: int, packed: bool) -> DataFrame:
-    """Gives each place of a block the number of the frequent phrase that starts there, and counts longer ones.
+    """Replaces a block's numbers by those of the frequent phrases that start there, and counts longer ones.
 
     ``known`` has the blocks' own keys (``keys``; pairs of the present numbers
     if ``packed``) and their new numbers (``ids``).
@@ -148,6 +148,7 @@ def _advance(blocks: DataFrame, known: DataFrame, bits: int, packed: bool) -> Da
                 found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                 numbers = np.zeros(len(numbers), np.uint32)
                 numbers[places] = np.where(keys[found] == wanted, ids[found], 0)
+                numbers = numbers[(numbers > 0) | np.append(True, numbers[:-1] > 0)]  # one 0 is break enough
                 longer = _pairs(numbers)
                 longer, counts = np.unique(scatter(longer[longer > 0]), return_counts=True)
                 edges = np.searchsorted(longer, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
