@@ -14,6 +14,7 @@ phrases back to the blocks that hold them, which then count one word further.
 from __future__ import annotations
 
 import struct
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -21,20 +22,21 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labcat.functions.numbering import sequential_positions
 from labcat.llm.blocks import text_blocks
 from labcat.session import write_and_read
 
 BLOCK_BYTES = 8 << 20  # text that is counted together
-RANGE_WORDS = 2 << 20  # words of the corpus for each range of keys
+RANGE_BYTES = 12 << 20  # text of the corpus for each range of keys
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes(46 if b in _BREAKS else b | 32 if 65 <= b <= 90 else 32 if b == 9 else b for b in range(256))
 _FACTORS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
-_LOW = np.uint64(0xFFFFFFFF)
+_PARTS = pa.list_(pa.struct([("range", pa.int32()), ("first", pa.int64()), ("words", pa.list_(pa.string())),
+                             ("counts", pa.list_(pa.int64()))]))
 
 
 def scatter(keys: np.ndarray) -> np.ndarray:
@@ -89,8 +91,12 @@ def unpack_filter(data: bytes, shared: int, prefix: int) -> tuple[np.ndarray, np
     return keys, counts
 
 
-def _numbered_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of text of one language as numbers of their own words; 0 is a break that no phrase crosses."""
+def _numbered_blocks(docs: DataFrame, bits: int) -> DataFrame:
+    """Blocks of text of one language as numbers of their own words; 0 is a break that no phrase crosses.
+
+    A block's words are numbered range by range (``parts``: words with their
+    counts, after the ``first`` numbers), where a range is a part of their checksums.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         serial = count(TaskContext.get().partitionId() << 32)
         fresh = lambda: (defaultdict(count(1).__next__, {b".": 0}), [])
@@ -100,11 +106,19 @@ def _numbered_blocks(docs: DataFrame) -> DataFrame:
             for language, (words, numbers) in held.items():
                 joined = np.concatenate(numbers)
                 counts = np.bincount(joined, minlength=len(words))[1:]
+                words = list(words)[1:]
+                ranges = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) & (1 << bits) - 1
+                order = np.argsort(ranges, kind="stable")
+                renumbered = np.zeros(len(words) + 1, np.uint32)
+                renumbered[order + 1] = np.arange(1, len(words) + 1)
+                edges = np.searchsorted(ranges[order], np.arange((1 << bits) + 1))
+                parts = [{"range": r, "first": a, "counts": counts[order[a:b]],
+                          "words": [f"{language} {words[k].decode('utf-8', 'replace')}" for k in order[a:b]]}
+                         for r, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([next(serial)]), pa.array([language]), pa.array([int(counts.sum())]),
-                     pa.array([joined.tobytes()], pa.binary()),
-                     pa.array([[word.decode("utf-8", "replace") for word in words][1:]], pa.list_(pa.string())),
-                     pa.array([counts])], names=["block", "lang", "n", "numbers", "words", "counts"])
+                     pa.array([_planes(renumbered[joined])], pa.binary()), pa.array([parts], _PARTS)],
+                    names=["block", "lang", "n", "numbers", "parts"])
 
         for part in text_blocks(batches):
             for text, language in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("lang").to_pylist()):
@@ -119,7 +133,63 @@ def _numbered_blocks(docs: DataFrame) -> DataFrame:
         yield from rows()
 
     return docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang")).mapInArrow(
-        run, "block bigint, lang string, n bigint, numbers binary, words array<string>, counts array<bigint>")
+        run, "block bigint, lang string, n bigint, numbers binary, "
+             "parts array<struct<range:int,first:bigint,words:array<string>,counts:array<bigint>>>")
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all first bytes first, then all second ones, and so on, which compresses well."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_planes(data: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _number_frequent(keys: np.ndarray, counts: np.ndarray, least: int, number: int, bits: int) -> tuple[np.ndarray, ...]:
+    """Numbers the keys of range ``number`` whose counts add up to ``least``; no other range gives the same numbers.
+
+    Returns the number of each entry (0: not frequent), and for each frequent
+    key the place of one entry, its number and its count.
+    """
+    order = np.argsort(keys, kind="stable")  # merges sorted parts
+    firsts = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+    totals = np.add.reduceat(counts[order], firsts)
+    frequent = totals >= least
+    ids = np.where(frequent, 1 + number + ((np.cumsum(frequent) - 1) << bits), 0)
+    if ids.max() > 0xFFFFFFFF:
+        raise OverflowError("more frequent phrases of one size than 32 bits can number")
+    of_entry = np.zeros(len(keys), np.int64)
+    of_entry[order] = np.repeat(ids, np.diff(np.append(firsts, len(keys))))
+    return of_entry, order[firsts[frequent]], ids[frequent], totals[frequent]
+
+
+def _merged_words(blocks: DataFrame, bits: int, least: int) -> DataFrame:
+    """Adds up all blocks' words range by range.
+
+    Returns the frequent words (``words``, led by their language, with new
+    ``ids`` and ``counts``) of each range, with a null ``block``, and for each
+    block its own numbers of them (``keys``) with the new ones.
+    """
+    def merge(rows: pa.Table) -> pa.Table:
+        words = pa.concat_arrays(part.flatten() for part in rows.column("words").chunks)
+        counts = pa.concat_arrays(part.flatten() for part in rows.column("counts").chunks).to_numpy()
+        keys = words.dictionary_encode().indices.to_numpy()
+        of_entry, places, ids, totals = _number_frequent(keys, counts, least, rows.column("range")[0].as_py(), bits)
+        out = [{"block": None, "words": words.take(pa.array(places)).to_pylist(), "ids": ids, "counts": totals}] if len(ids) else []
+        at = 0
+        for block, first, size in zip(rows.column("block").to_pylist(), rows.column("first").to_pylist(),
+                                      pc.list_value_length(rows.column("words")).to_pylist()):
+            hit = np.flatnonzero(of_entry[at:at + size])
+            if len(hit):
+                out.append({"block": block, "keys": first + 1 + hit, "ids": of_entry[at + hit]})
+            at += size
+        return pa.Table.from_pylist(out, schema=pa.schema([
+            ("block", pa.int64()), ("words", pa.list_(pa.string())), *((c, pa.list_(pa.int64())) for c in ("keys", "ids", "counts"))]))
+
+    parts = blocks.select("block", F.explode("parts").alias("part")).select("block", "part.*")
+    return parts.groupBy("range").applyInArrow(
+        merge, "block bigint, words array<string>, keys array<bigint>, ids array<bigint>, counts array<bigint>")
 
 
 def _pairs(numbers: np.ndarray) -> np.ndarray:
@@ -138,7 +208,7 @@ def _advance(blocks: DataFrame, known: DataFrame, bits: int, packed: bool) -> Da
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1)
-                numbers = np.frombuffer(row.column("numbers")[0].as_buffer(), np.uint32)
+                numbers = _from_planes(row.column("numbers")[0].as_buffer())
                 numbers = _pairs(numbers) if packed else numbers
                 keys, ids = (row.column(c)[0].values.to_numpy().astype(np.uint64) for c in ("keys", "ids"))
                 order = np.argsort(keys)
@@ -156,7 +226,7 @@ def _advance(blocks: DataFrame, known: DataFrame, bits: int, packed: bool) -> Da
                 filters = [{"range": r, "filter": pack_filter(longer[a:b], counts[a:b], bits)}
                            for r, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays(
-                    [row.column("block"), pa.array([numbers.tobytes()], pa.binary()),
+                    [row.column("block"), pa.array([_planes(numbers)], pa.binary()),
                      pa.array([filters], pa.list_(pa.struct([("range", pa.int32()), ("filter", pa.binary())])))],
                     names=["block", "numbers", "filters"])
 
@@ -176,17 +246,9 @@ def _merged(blocks: DataFrame, bits: int, least: int) -> DataFrame:
         number = int(rows["range"].iloc[0])
         parts = [unpack_filter(data, bits, number) for data in rows["filter"]]
         keys, counts = (np.concatenate(part) for part in zip(*parts))
-        order = np.argsort(keys, kind="stable")  # merges the sorted parts
-        firsts = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
-        totals = np.add.reduceat(counts[order], firsts)
-        frequent = totals >= least
-        ids = np.where(frequent, 1 + number + ((np.cumsum(frequent) - 1) << bits), 0)
-        if ids.max() > 0xFFFFFFFF:
-            raise OverflowError("more frequent phrases of one size than 32 bits can number")
-        of_entry = np.zeros(len(keys), np.int64)
-        of_entry[order] = np.repeat(ids, np.diff(np.append(firsts, len(keys))))
+        of_entry, places, ids, totals = _number_frequent(keys, counts, least, number, bits)
         plain = lambda some: gather(some).view(np.int64)
-        out = [(None, plain(keys[order[firsts[frequent]]]), ids[frequent], totals[frequent])] if frequent.any() else []
+        out = [(None, plain(keys[places]), ids, totals)] if len(ids) else []
         ends = np.cumsum([len(part[0]) for part in parts])
         for block, a, b in zip(rows["block"], np.append(0, ends), ends):
             hit = a + np.flatnonzero(of_entry[a:b])
@@ -211,16 +273,15 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> DataFr
     A null text counts as empty, a null language as ``und``, and repeated
     rows count each time.
     """
-    blocks = write_and_read(_numbered_blocks(docs), "phrase-blocks")
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(3, (total // RANGE_BYTES).bit_length())
+    blocks = write_and_read(_numbered_blocks(docs, bits), "phrase-blocks")
     sizes = write_and_read(blocks.groupBy("lang").agg(F.sum("n").alias("n")), "language-words")
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    bits = max(3, (total // RANGE_WORDS).bit_length())
-    words = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word"))
-    words = words.select("block", "lang", (F.col("place") + 1).cast("bigint").alias("keys"), "word.words", "word.counts")
-    frequent = words.groupBy("lang", "words").agg(F.sum("counts").alias("a")).where(F.col("a") >= least)
-    frequent = write_and_read(sequential_positions(frequent, ["lang", "words"], name="ids"), "frequent-words")
-    known = words.join(frequent, ["lang", "words"]).groupBy("block").agg(
-        F.collect_list("keys").alias("keys"), F.collect_list("ids").alias("ids"))
+    merged = write_and_read(_merged_words(blocks, bits, least), "merged-words")
+    known = merged.where("block is not null")
+    frequent = merged.where("block is null").select(F.explode(F.arrays_zip("words", "ids", "counts")).alias("p")).select(
+        "p.ids", F.regexp_extract("p.words", "(?s)^(.*) ", 1).alias("lang"), F.substring_index("p.words", " ", -1).alias("words"),
+        F.col("p.counts").alias("a"))
     none = F.array().cast("array<bigint>")
     level = frequent.select("ids", "lang", F.col("words").alias("phrase"), F.col("words").alias("last"), "a",
                             none.alias("heads"), none.alias("tails"))

@@ -39,11 +39,11 @@ def made_up_rows(seed, texts=150):
     fixed = [chance.choices(words, k=chance.randint(2, 7)) for _ in range(5)]
     for k in range(texts):
         parts = [chance.choice(fixed) if chance.random() < 0.5 else chance.choices(words, k=3) for _ in range(chance.randint(0, 30))]
-        yield "".join(" ".join(part) + chance.choice([" ", "  ", "\t", ". ", ",", "\n", "\r\n", "!?"]) for part in parts), chance.choice(["en", "fr", None])
+        yield "".join(" ".join(part) + chance.choice([" ", "  ", "\t", ". ", ",", "\n", "\r\n", "!?"]) for part in parts), chance.choice(["en", "old fr", None])
 
 
 def test_collocations_equal_plain_counting(spark):
-    rows = [*made_up_rows(1), (None, "en"), ("", None), ("a b", "es"), ("A a a a a a a a a a a", "fr")]
+    rows = [*made_up_rows(1), (None, "en"), ("", None), ("a b", "es"), ("A a a a a a a a a a a", "old fr")]
     docs = spark.createDataFrame([(k, *row, "n", 1) for k, row in enumerate(rows)], "doc_id long, text string, lang string, words string, n int")
     for best, absorbed in ((2000, 100), (7, 60)):
         found = collocations(docs, least=12, best=best, absorbed=absorbed).collect()
