@@ -9,6 +9,10 @@ high bits (the quotient) are stored by position and only the low bits (the
 remainder) as such. Nothing is lost, so the filters of all blocks for one
 range of keys merge to exact counts. A range sends the numbers of its frequent
 phrases back to the blocks that hold them, which then count one word further.
+
+Most pairs of words are rare. A first round of filters therefore adds up short
+hashes of all pairs: a pair whose hash is not frequent cannot be frequent, and
+only the others are counted exactly.
 """
 
 from __future__ import annotations
@@ -37,6 +41,7 @@ _PLAIN = bytes(46 if b in _BREAKS else b | 32 if 65 <= b <= 90 else 32 if b == 9
 _FACTORS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _PARTS = pa.list_(pa.struct([("range", pa.int32()), ("first", pa.int64()), ("words", pa.list_(pa.string())),
                              ("counts", pa.list_(pa.int64()))]))
+_FILTERS = pa.list_(pa.struct([("range", pa.int32()), ("filter", pa.binary())]))
 
 
 def scatter(keys: np.ndarray) -> np.ndarray:
@@ -91,11 +96,27 @@ def unpack_filter(data: bytes, shared: int, prefix: int) -> tuple[np.ndarray, np
     return keys, counts
 
 
-def _numbered_blocks(docs: DataFrame, bits: int) -> DataFrame:
+def _pair_hashes(numbers: np.ndarray, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where two words follow each other without a break, and the ``width``-bit hash of each such pair."""
+    places = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
+    left, right = (hashes[numbers[places + k]].astype(np.uint64) for k in (0, 1))
+    return places, scatter(left << np.uint64(32) | right) >> np.uint64(64 - width)
+
+
+def _filters(keys: np.ndarray, bits: int, width: int = 64) -> list[dict]:
+    """Counts keys of ``width`` bits in one filter for each range, which is given by their first ``bits``."""
+    keys, counts = np.unique(keys, return_counts=True)
+    edges = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(width - bits))
+    return [{"range": r, "filter": pack_filter(keys[a:b], counts[a:b], 64 - width + bits)}
+            for r, (a, b) in enumerate(zip(edges, np.append(edges[1:], len(keys)))) if b > a]
+
+
+def _numbered_blocks(docs: DataFrame, bits: int, width: int) -> DataFrame:
     """Blocks of text of one language as numbers of their own words; 0 is a break that no phrase crosses.
 
     A block's words are numbered range by range (``parts``: words with their
     counts, after the ``first`` numbers), where a range is a part of their checksums.
+    ``filters`` count the hashes of pairs of words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         serial = count(TaskContext.get().partitionId() << 32)
@@ -107,7 +128,8 @@ def _numbered_blocks(docs: DataFrame, bits: int) -> DataFrame:
                 joined = np.concatenate(numbers)
                 counts = np.bincount(joined, minlength=len(words))[1:]
                 words = list(words)[1:]
-                ranges = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) & (1 << bits) - 1
+                hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+                ranges = hashes & np.uint32((1 << bits) - 1)
                 order = np.argsort(ranges, kind="stable")
                 renumbered = np.zeros(len(words) + 1, np.uint32)
                 renumbered[order + 1] = np.arange(1, len(words) + 1)
@@ -115,10 +137,13 @@ def _numbered_blocks(docs: DataFrame, bits: int) -> DataFrame:
                 parts = [{"range": r, "first": a, "counts": counts[order[a:b]],
                           "words": [f"{language} {words[k].decode('utf-8', 'replace')}" for k in order[a:b]]}
                          for r, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+                joined, hashes = renumbered[joined], np.append(np.uint32(0), hashes[order]) ^ np.uint32(zlib.crc32(language.encode()))
+                filters = _filters(_pair_hashes(joined, hashes, width)[1], bits, width)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([next(serial)]), pa.array([language]), pa.array([int(counts.sum())]),
-                     pa.array([_planes(renumbered[joined])], pa.binary()), pa.array([parts], _PARTS)],
-                    names=["block", "lang", "n", "numbers", "parts"])
+                     pa.array([_planes(joined)], pa.binary()), pa.array([hashes.tobytes()], pa.binary()),
+                     pa.array([parts], _PARTS), pa.array([filters], _FILTERS)],
+                    names=["block", "lang", "n", "numbers", "hashes", "parts", "filters"])
 
         for part in text_blocks(batches):
             for text, language in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("lang").to_pylist()):
@@ -133,8 +158,9 @@ def _numbered_blocks(docs: DataFrame, bits: int) -> DataFrame:
         yield from rows()
 
     return docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang")).mapInArrow(
-        run, "block bigint, lang string, n bigint, numbers binary, "
-             "parts array<struct<range:int,first:bigint,words:array<string>,counts:array<bigint>>>")
+        run, "block bigint, lang string, n bigint, numbers binary, hashes binary, "
+             "parts array<struct<range:int,first:bigint,words:array<string>,counts:array<bigint>>>, "
+             "filters array<struct<range:int,filter:binary>>")
 
 
 def _planes(numbers: np.ndarray) -> bytes:
@@ -198,56 +224,66 @@ def _pairs(numbers: np.ndarray) -> np.ndarray:
     return np.append(np.where((left > 0) & (right > 0), left << np.uint64(32) | right, np.uint64(0)), np.uint64(0))
 
 
-def _advance(blocks: DataFrame, known: DataFrame, bits: int, packed: bool) -> DataFrame:
+def _lookup(wanted: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The id of each wanted key, or 0."""
+    if not len(keys):
+        return np.zeros(len(wanted), ids.dtype)
+    order = np.argsort(keys)
+    keys, ids = keys[order], ids[order]
+    found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[found] == wanted, ids[found], 0)
+
+
+def _advance(blocks: DataFrame, known: DataFrame, bits: int, width: int | None = None) -> DataFrame:
     """Replaces a block's numbers by those of the frequent phrases that start there, and counts longer ones.
 
-    ``known`` has the blocks' own keys (``keys``; pairs of the present numbers
-    if ``packed``) and their new numbers (``ids``).
+    ``known`` has the blocks' own keys (``keys``) and their new numbers
+    (``ids``). Keys are pairs of the present numbers or, with ``width``, the
+    numbers of words; then ``pairs`` has the frequent pair hashes too.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1)
+                lists = {c: row.column(c)[0].values.to_numpy().astype(np.uint64) for c in ("keys", "ids", "pairs")}
                 numbers = _from_planes(row.column("numbers")[0].as_buffer())
-                numbers = _pairs(numbers) if packed else numbers
-                keys, ids = (row.column(c)[0].values.to_numpy().astype(np.uint64) for c in ("keys", "ids"))
-                order = np.argsort(keys)
-                keys, ids = keys[order], ids[order].astype(np.uint32)
-                places = np.flatnonzero(numbers)
-                wanted = numbers[places].astype(np.uint64)
-                found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                numbers = np.zeros(len(numbers), np.uint32)
-                numbers[places] = np.where(keys[found] == wanted, ids[found], 0)
-                numbers = numbers[(numbers > 0) | np.append(True, numbers[:-1] > 0)]  # one 0 is break enough
+                joined = np.ones(len(numbers), bool)  # with the next number
+                if width:
+                    joined[:] = False
+                    places, pairs = _pair_hashes(numbers, np.frombuffer(row.column("hashes")[0].as_buffer(), np.uint32), width)
+                    joined[places] = _lookup(pairs, lists["pairs"], np.ones(len(lists["pairs"]), bool))
+                else:
+                    numbers = _pairs(numbers)
+                numbers = numbers.astype(np.uint64)
+                numbers = np.where(numbers > 0, _lookup(numbers, lists["keys"], lists["ids"]), 0).astype(np.uint32)
+                # A 0 goes between numbers that are not joined; one 0 is break enough.
+                numbers = np.stack([numbers, np.zeros_like(numbers)], 1)[np.stack([joined | np.append(False, joined[:-1]), ~joined], 1)]
+                numbers = numbers[(numbers > 0) | np.append(True, numbers[:-1] > 0)]
                 longer = _pairs(numbers)
-                longer, counts = np.unique(scatter(longer[longer > 0]), return_counts=True)
-                edges = np.searchsorted(longer, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
-                edges = np.append(edges, len(longer))
-                filters = [{"range": r, "filter": pack_filter(longer[a:b], counts[a:b], bits)}
-                           for r, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays(
                     [row.column("block"), pa.array([_planes(numbers)], pa.binary()),
-                     pa.array([filters], pa.list_(pa.struct([("range", pa.int32()), ("filter", pa.binary())])))],
-                    names=["block", "numbers", "filters"])
+                     pa.array([_filters(scatter(longer[longer > 0]), bits)], _FILTERS)], names=["block", "numbers", "filters"])
 
-    known = known.groupBy("block").agg(F.collect_list(F.struct("keys", "ids")).alias("known"))
-    rows = blocks.select("block", "numbers").join(known, "block").select(
-        "block", "numbers", F.flatten("known.keys").alias("keys"), F.flatten("known.ids").alias("ids"))
+    hashes = F.col("hashes") if width else F.lit(None).cast("binary").alias("hashes")
+    pairs = F.flatten("known.pairs") if width else F.array().cast("array<bigint>")
+    known = known.groupBy("block").agg(F.collect_list(F.struct(*known.drop("block").columns)).alias("known"))
+    rows = blocks.select("block", "numbers", hashes).join(known, "block").select(
+        "block", "numbers", "hashes", F.flatten("known.keys").alias("keys"), F.flatten("known.ids").alias("ids"), pairs.alias("pairs"))
     return rows.mapInArrow(run, "block bigint, numbers binary, filters array<struct<range:int,filter:binary>>")
 
 
-def _merged(blocks: DataFrame, bits: int, least: int) -> DataFrame:
-    """Merges all blocks' filters range by range.
+def _merged(blocks: DataFrame, bits: int, least: int, width: int = 64) -> DataFrame:
+    """Merges all blocks' filters of keys of ``width`` bits range by range.
 
     Returns the frequent phrases (``keys``, new ``ids`` and ``counts``) of
     each range, with a null ``block``, and again those of each block.
     """
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         number = int(rows["range"].iloc[0])
-        parts = [unpack_filter(data, bits, number) for data in rows["filter"]]
+        parts = [unpack_filter(data, 64 - width + bits, number) for data in rows["filter"]]
         keys, counts = (np.concatenate(part) for part in zip(*parts))
         of_entry, places, ids, totals = _number_frequent(keys, counts, least, number, bits)
-        plain = lambda some: gather(some).view(np.int64)
+        plain = lambda some: (gather(some) if width == 64 else some).view(np.int64)
         out = [(None, plain(keys[places]), ids, totals)] if len(ids) else []
         ends = np.cumsum([len(part[0]) for part in parts])
         for block, a, b in zip(rows["block"], np.append(0, ends), ends):
@@ -275,22 +311,25 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> DataFr
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(3, (total // RANGE_BYTES).bit_length())
-    blocks = write_and_read(_numbered_blocks(docs, bits), "phrase-blocks")
+    width = max(bits + 1, (2 * total // least).bit_length())  # hashes enough that few rare pairs add up to a frequent one
+    blocks = write_and_read(_numbered_blocks(docs, bits, width), "phrase-blocks")
     sizes = write_and_read(blocks.groupBy("lang").agg(F.sum("n").alias("n")), "language-words")
     merged = write_and_read(_merged_words(blocks, bits, least), "merged-words")
-    known = merged.where("block is not null")
+    pairs = write_and_read(_merged(blocks, bits, least, width), "merged-pairs").where("block is not null")
+    none = F.array().cast("array<bigint>")
+    known = merged.where("block is not null").select("block", "keys", "ids", none.alias("pairs")).union(
+        pairs.select("block", none, none, "keys"))
     frequent = merged.where("block is null").select(F.explode(F.arrays_zip("words", "ids", "counts")).alias("p")).select(
         "p.ids", F.regexp_extract("p.words", "(?s)^(.*) ", 1).alias("lang"), F.substring_index("p.words", " ", -1).alias("words"),
         F.col("p.counts").alias("a"))
-    none = F.array().cast("array<bigint>")
     level = frequent.select("ids", "lang", F.col("words").alias("phrase"), F.col("words").alias("last"), "a",
                             none.alias("heads"), none.alias("tails"))
     levels = []
     for size in range(1, longest + 1):
         if size < longest:
-            blocks = write_and_read(_advance(blocks, known, bits, size > 1), "phrase-blocks")
+            blocks = write_and_read(_advance(blocks, known, bits, width if size == 1 else None), "phrase-blocks")
             merged = write_and_read(_merged(blocks, bits, least), "merged-phrases")
-            known = merged.where("block is not null")
+            known = merged.where("block is not null").select("block", "keys", "ids")
             found = merged.where("block is null").select(F.explode(F.arrays_zip("keys", "ids", "counts")).alias("p")).select(
                 "p.ids", F.shiftrightunsigned("p.keys", 32).alias("left"), F.expr("p.keys & 4294967295").alias("right"),
                 F.col("p.counts").alias("a"))
