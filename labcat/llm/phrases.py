@@ -164,12 +164,15 @@ def _numbered_blocks(docs: DataFrame, bits: int, width: int) -> DataFrame:
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """32-bit numbers with all first bytes first, then all second ones, and so on, which compresses well."""
-    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+    """32-bit numbers, compressed with all first bytes first, then all second ones, and so on."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(planes.tobytes(), asbytes=True)
 
 
-def _from_planes(data: pa.Buffer) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _from_planes(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.Codec("zstd").decompress(data[8:], 4 * size), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
 
 
 def _number_frequent(keys: np.ndarray, counts: np.ndarray, least: int, number: int, bits: int) -> tuple[np.ndarray, ...]:
@@ -246,7 +249,7 @@ def _advance(blocks: DataFrame, known: DataFrame, bits: int, width: int | None =
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1)
                 lists = {c: row.column(c)[0].values.to_numpy().astype(np.uint64) for c in ("keys", "ids", "pairs")}
-                numbers = _from_planes(row.column("numbers")[0].as_buffer())
+                numbers = _from_planes(row.column("numbers")[0].as_py())
                 joined = np.ones(len(numbers), bool)  # with the next number
                 if width:
                     joined[:] = False
