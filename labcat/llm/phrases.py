@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from labcat.llm.blocks import text_blocks
 from labcat.session import write_and_read
 
-BLOCK_BYTES = 8 << 20  # text that is counted together
+BLOCK_BYTES = 12 << 20  # text that is counted together
 RANGE_BYTES = 12 << 20  # text of the corpus for each range of keys
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes(46 if b in _BREAKS else b | 32 if 65 <= b <= 90 else 32 if b == 9 else b for b in range(256))
