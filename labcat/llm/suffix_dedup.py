@@ -26,7 +26,7 @@ from labcat.session import write_and_read
 
 GRAM = 64
 CHUNK = 1 << 20  # windows that are hashed at once
-PACK_BYTES = 2 << 20  # run text that one suffix array covers, more only for a single gram
+PACK_BYTES = 1 << 20  # run text that one suffix array covers, more only for a single gram
 _random = np.random.default_rng(5)
 _BYTES = _random.integers(0, 1 << 63, 256, np.uint64) * 2 + 1
 _BASE = 0x9E3779B97F4A7C15
@@ -211,7 +211,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
 
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("windows").alias("stop")))
     settled = F.struct("doc_id", "start", "windows") != F.col("first") if keep_first else F.col("n") > 1
-    verdicts = contexts.join(matched, key, "left").where("n > 1 or size(anywhere) > 0")
+    # Written, so that the join can split a context that very many documents have.
+    verdicts = write_and_read(contexts.join(matched, key, "left").where("n > 1 or size(anywhere) > 0"), "run-verdicts")
     spans = runs.join(verdicts, key).select("doc_id", "start", F.when(settled, whole).otherwise(
         F.col("earlier" if keep_first else "anywhere")).alias("places")).where("size(places) > 0")
     spans = spans.select("doc_id", F.transform("places", lambda place: F.struct(

@@ -1,4 +1,4 @@
-"""Suffix order of bytes and longest previous factors, in vectorised steps."""
+"""Suffix order of bytes and longest previous factors, in vectorised steps, for up to 2 GB of data."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ class SuffixOrder:
 
     def __init__(self, data: bytes, starts: np.ndarray, length: int):
         raw = np.frombuffer(data, np.uint8)
-        self.size = len(raw)
+        self.size, self.raw = len(raw), raw
         padded = np.concatenate([raw, np.zeros(STEP, np.uint8)]).astype(np.uint64)
         key = np.zeros(self.size, np.uint64)
         for k in range(STEP):
@@ -24,24 +24,36 @@ class SuffixOrder:
         self.ranks, width = [self._ranked(key)], STEP
         while width < length:
             rank = self.ranks[-1]
-            later = np.zeros(self.size, np.int64)
-            later[:max(0, self.size - width)] = rank[width:-1]
-            self.ranks.append(self._ranked(rank[:-1] * (self.size + 1) + later))
+            key = rank[:-1].astype(np.uint64)
+            key *= np.uint64(self.size + 1)
+            key[:max(0, self.size - width)] += rank[width:-1].astype(np.uint64)
+            self.ranks.append(self._ranked(key))
             width *= 2
         self.starts = starts[np.argsort(self.ranks[-1][starts], kind="stable")]
 
     def _ranked(self, key: np.ndarray) -> np.ndarray:
         """Ranks from 1; the end of the data has rank 0."""
-        return np.append(np.unique(key, return_inverse=True)[1] + 1, 0)
+        order = np.argsort(key)
+        key = key[order]
+        ranks = np.zeros(len(key) + 1, np.int32)
+        ranks[order] = np.cumsum(np.append(True, key[1:] != key[:-1])[:len(key)], dtype=np.int32)
+        return ranks
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Bytes that the suffixes at a and b share at their start, in whole steps of 8."""
+        """Bytes that the suffixes at a and b share at their start, up to twice the longest level."""
         a, b = a.copy(), b.copy()
         begun = a.copy()
         for level in range(len(self.ranks) - 1, -1, -1):
             same = self.ranks[level][a] == self.ranks[level][b]
             ahead = np.where(same, STEP << level, 0)
             a, b = np.minimum(a + ahead, self.size), np.minimum(b + ahead, self.size)
+        for _ in range(STEP - 1):  # what is left of a step
+            inside = np.flatnonzero((a < self.size) & (b < self.size))
+            inside = inside[self.raw[a[inside]] == self.raw[b[inside]]]
+            if not len(inside):
+                break
+            a[inside] += 1
+            b[inside] += 1
         return a - begun
 
     def _smaller(self) -> np.ndarray:
