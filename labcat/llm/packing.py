@@ -95,6 +95,7 @@ def pack_documents(docs: DataFrame, rank_file: str, capacity: int = 2048, end_id
                     out, next_id = _pack(rows, capacity, next_id)
                     yield from out
                     rows, held = [], 0
+        encoder.forget()  # the worker may live on for other work
         if rows:
             yield from _pack(rows, capacity, next_id)[0]
 

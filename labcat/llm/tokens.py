@@ -5,7 +5,7 @@ follows it, so a text's ids are the ids of its space-separated units in a
 row. Units repeat, so their ids are kept in a dictionary of bounded size and
 only new units are encoded. Texts in which a run of spaces can be one token
 are encoded whole: those with two spaces in a row, or with single and no-break
-spaces by turns, as text taken from HTML has.
+spaces by turns, as text taken from HTML has. So are those with a special token.
 """
 
 from __future__ import annotations
@@ -19,17 +19,20 @@ import numpy as np
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_BREAK = "\u00a0"
+SPECIAL = {"<|endoftext|>": 50256}  # special tokens of the vocabulary; the end of a document
+
+_WHOLE = ["  ", f" {NO_BREAK} {NO_BREAK}", *SPECIAL]  # texts with one of these are encoded whole
 
 
 class BytePairEncoder:
-    """Encodes texts to little-endian 32-bit ids; special-token strings in a text are ordinary text."""
+    """Encodes texts to little-endian 32-bit ids; a special token's string in a text is that token."""
 
-    def __init__(self, rank_file: str, most_units: int = 1_000_000):
+    def __init__(self, rank_file: str, most_units: int = 200_000):
         import tiktoken
 
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._whole = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._whole = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
         self._opens = np.zeros(max(ranks.values()) + 1, bool)  # ids of tokens that begin with a space
         self._opens[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self._units: dict[str, bytes] = {}
@@ -37,7 +40,7 @@ class BytePairEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # A text's first unit has no space before it; a text whose spaces can be joined is one unit.
-        firsts, units = zip(*((text, []) if "  " in text or f" {NO_BREAK} {NO_BREAK}" in text else (parts[0], parts[1:])
+        firsts, units = zip(*((text, []) if any(whole in text for whole in _WHOLE) else (parts[0], parts[1:])
                               for text in texts for parts in [text.split(" ")])) if texts else ((), ())
         new = set().union(*units)
         if len(self._units) + len(new) > self._most:
@@ -48,7 +51,11 @@ class BytePairEncoder:
         return [self._ids(first) + b"".join(map(known, u)) for first, u in zip(firsts, units)]
 
     def _ids(self, text: str) -> bytes:
-        return np.asarray(self._whole.encode_ordinary(text), "<u4").tobytes()
+        return np.asarray(self._whole.encode(text, allowed_special="all"), "<u4").tobytes()
+
+    def forget(self) -> None:
+        """Frees the units learned so far."""
+        self._units.clear()
 
     def _learn(self, words: list[str]) -> None:
         """Encodes many units at once and cuts the ids where a token begins with a space."""
@@ -60,5 +67,5 @@ class BytePairEncoder:
 
 @lru_cache(maxsize=1)
 def shared_encoder(rank_file: str) -> BytePairEncoder:
-    """One encoder for each Python worker, so that tasks share the units it knows."""
+    """One encoder for each Python worker, so that tasks share its vocabulary."""
     return BytePairEncoder(rank_file)
