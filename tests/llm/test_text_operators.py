@@ -33,7 +33,6 @@ def test_ids_equal_the_tokenizer_and_pack_without_gaps(spark):
     from tokenizers import Tokenizer
 
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    known.encode_special_tokens = True
     rows = packing.pack_documents(documents(spark, ODD), packing.default_rank_file(), 64).collect()
     for doc, text in enumerate(ODD):
         pieces = sorted((r for r in rows if r.doc_id == doc), key=lambda r: r.start)
@@ -49,7 +48,7 @@ def test_spaces_and_no_break_spaces_by_turns_have_the_tokenizer_ids():
     from tokenizers import Tokenizer
 
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ["a \u00a0 \u00a0 b", "a \u00a0 b \u00a0\u00a0 c \u00a0d", "\u00a0 \u00a0 \u00a0 a"]
+    texts = ["a \u00a0 \u00a0 b", "a \u00a0 b \u00a0\u00a0 c \u00a0d", "\u00a0 \u00a0 \u00a0 a", "a <|endoftext|> b"]
     ids = tokens.BytePairEncoder(packing.default_rank_file()).encode(texts)
     assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [known.encode(t).ids for t in texts]
 
@@ -190,7 +189,7 @@ def test_components_of_a_long_chain(spark):
 def test_longest_factors_equal_plain_search():
     data = b"abcabcabdabcabcab" * 3 + b"zz"
     order = suffixes.SuffixOrder(data, np.arange(len(data)), 64)
-    common = lambda a, b: len(os.path.commonprefix([data[a:], data[b:]])) // 8 * 8
+    common = lambda a, b: len(os.path.commonprefix([data[a:], data[b:]]))
     previous, anywhere = order.longest_previous_factors(), order.longest_factors()
     for place, start in enumerate(order.starts):
         assert previous[place] == max([common(start, k) for k in range(start)], default=0)
@@ -198,10 +197,10 @@ def test_longest_factors_equal_plain_search():
 
 
 @pytest.mark.parametrize("most_runs", [None, 1])
-@pytest.mark.parametrize("keep_first", [True, False])
-def test_repeated_spans_equal_plain_search(spark, keep_first, most_runs):
-    shared, length = prose(9, 60), 200
-    texts = ODD + [prose(20 + i, 40) + shared + prose(40 + i, 30) for i in range(5)] + ["ab" * 300, shared, shared, "é" * 250]
+@pytest.mark.parametrize("keep_first, length", [(True, 200), (False, 200), (False, 101)])
+def test_repeated_spans_equal_plain_search(spark, keep_first, length, most_runs):
+    shared = prose(9, 60)
+    texts = ODD + [prose(20 + i, 40) + shared + prose(40 + i, 30) for i in range(5)] + [prose(61, 20) + shared[50:151] + prose(62, 20), "ab" * 300, shared, shared, "é" * 250]
     spans = {r.doc_id: r.spans for r in suffix_dedup.repeated_spans(documents(spark, texts), length, keep_first, most_runs).collect()}
     seen = {}
     for doc, text in enumerate(texts):
