@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame; its
 result is written before the next stage reads it. All stages but the last
-return the columns of ``documents``.
+return the columns of ``documents``. A null or empty text has no words, so the
+quality rules drop it; every later stage would keep it and pack it as an end
+token alone. Rows that repeat a doc_id stay or go together.
 """
 
 from __future__ import annotations
