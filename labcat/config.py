@@ -29,6 +29,7 @@ class CatalogConfig:
     training_nsb_prefix: str = "sheets/training_nsb/"
     tracking_prefix: str = "sheets/tracking/"
     tracking_sheet: str = "ephys_tracking"
+    tracking_manifest: str = "tracked_sessions.yaml"  # manifest file that imported recordings go to
     tracking_source_prefix: str = "//lab-share/recordings/DynamicRouting/DRpilot_"
     # Derived processes whose outputs are found by name.
     processes: tuple[str, ...] = (

@@ -190,6 +190,30 @@ def nwb_export_requests(sessions: DataFrame, uploads: DataFrame, ephys: DataFram
     return raw.unionByName(srt).join(sessions.select("session_id"), "session_id", "left_semi")
 
 
+def as_ledger(refreshed: DataFrame) -> DataFrame:
+    """Refreshed queue rows in the ledger's own form; a queued entry has no job at all."""
+    fields = {"id": "job_id", "name": "job_name"} | {c: c for c in ("created", "run_time", "state", "end_status", "has_results")}
+    known = F.coalesce(*(F.col(c).cast("string") for c in fields.values())).isNotNull()
+    job = F.when(known, F.struct(*(F.col(c).alias(name) for name, c in fields.items())))
+    return refreshed.select("process", "session_id", "queue_pos", job.alias("job"))
+
+
+def next_actions(ledger: DataFrame, plan: DataFrame, results: DataFrame) -> DataFrame:
+    """What each queue entry needs next, beside the entry.
+
+    Pending entries ``run`` with their input asset, or have ``no_input``;
+    others ``wait`` for a job under way, ``publish`` a result that has no
+    asset yet, or need ``none``.
+    """
+    pending = plan.select("process", "queue_pos", "input_asset_id", F.lit(True).alias("pending"))
+    finished = results.select("process", "session_id", F.col("job_id").alias("done_id")).distinct().withColumn("finished", F.lit(True))
+    rows = ledger.withColumn("done_id", F.col("job.id")).join(pending, ["process", "queue_pos"], "left").join(
+        finished, ["process", "session_id", "done_id"], "left")
+    action = (F.when(F.col("pending") & F.col("input_asset_id").isNotNull(), "run").when(F.col("pending"), "no_input")
+              .when(F.col("job.state").isin("running", "initializing"), "wait").when(F.col("finished"), "publish").otherwise("none"))
+    return rows.select("process", "session_id", "queue_pos", "job", action.alias("action"), "input_asset_id")
+
+
 def append_to_ledger(ledger: DataFrame, appended: DataFrame) -> DataFrame:
     """The whole ledger with appended ``(process, session_id, queue_pos)`` rows queued (null job).
 

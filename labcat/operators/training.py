@@ -57,6 +57,23 @@ def training_session_list(present: DataFrame, headers: DataFrame,
                     F.to_date("start_time").alias("session_date"), "rig_name", "task_version"))
 
 
+def compare_training_sessions(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Both lists' sessions, matched by sheet row, with ``status`` added, removed, changed or same.
+
+    A session is changed when its start, rig or task version differs. Removed
+    sessions keep their old values.
+    """
+    keys, values = ["file", "subject", "row_id"], ["nsb", "start_time", "session_date", "rig_name", "task_version"]
+    side = lambda rows, name: rows.select(*keys, F.struct(*values).alias(name))
+    both = side(new, "now").join(side(old, "before"), keys, "full")
+    same = F.lit(True)
+    for column in ("start_time", "rig_name", "task_version"):
+        same = same & F.col(f"now.{column}").eqNullSafe(F.col(f"before.{column}"))
+    status = (F.when(F.col("before").isNull(), "added").when(F.col("now").isNull(), "removed")
+              .when(same, "same").otherwise("changed"))
+    return both.withColumn("shown", F.coalesce("now", "before")).select(*keys, *(f"shown.{c}" for c in values), status.alias("status"))
+
+
 ROSTER_FIELDS = ["alive", "genotype", "sex", "trainer", "birthdate"]
 
 

@@ -1,7 +1,9 @@
 """Jobs over the session registry, the asset catalog and the object inventory.
 
 Each function reads the snapshot tables under ``root`` and returns the
-result as a DataFrame with a fixed column order.
+result as a DataFrame with a fixed column order. Jobs with an ``output``
+publish their tables in that folder, by default one of the run's scratch
+folders, and return what was written.
 """
 
 from __future__ import annotations
@@ -15,15 +17,21 @@ from labcat.operators import registry as R
 from labcat.operators import status as ST
 from labcat.operators import training as TR
 from labcat.functions.keys import with_session_key
-from labcat.plans.context import Catalog
+from labcat.plans.context import Catalog, materialize
+from labcat.session import scratch_path
 from labcat.sources.manifest import MANIFEST_INGEST_COLUMNS
 from labcat.sources.objects import INVENTORY_COLUMNS, object_inventory
+from labcat.sources.published import publish, publish_checked, publish_table
+from labcat.sources.sheets import present_cells, sheet_headers, write_sheet_tables
+from labcat.sources.workbooks import compare_with_cells, current_cells, decode_workbooks
 
 
 # status ---------------------------------------------------------------------
-def session_status_table(spark: SparkSession, root: str) -> DataFrame:
-    """The processing status table: one row per ephys session, newest date first."""
-    return ST.order_status(Catalog(spark, root).status)
+def session_status_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Replaces the processing status table: one row per ephys session, newest date first."""
+    status = Catalog(spark, root).status
+    folder = publish(spark, output or scratch_path(spark, "status"), lambda path: ST.write_status(status, path))
+    return ST.order_status(spark.read.parquet(folder))
 
 
 def session_upload_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -43,16 +51,37 @@ def session_registry_build(spark: SparkSession, root: str) -> DataFrame:
     return Catalog(spark, root).registry
 
 
-def manifest_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return Catalog(spark, root).manifest.select(*MANIFEST_INGEST_COLUMNS)
+def manifest_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publishes the manifest entries keyed by session and, apart, those whose path names none."""
+    written = publish_checked(Catalog(spark, root).manifest, output or scratch_path(spark, "manifest"))
+    return written.select(*MANIFEST_INGEST_COLUMNS)
 
 
 def experiment_day(spark: SparkSession, root: str) -> DataFrame:
     return R.experiment_day(Catalog(spark, root).manifest).select("entry_pos", "session_id", "experiment_day")
 
 
-def training_sheets_normalize(spark: SparkSession, root: str) -> DataFrame:
-    return Catalog(spark, root).normalized_sheets.select("file", "sheet", "row_id", "column", "value")
+def training_sheets_normalize(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publishes one table for each sheet of the workbooks, with normalized column names and values."""
+    sheets = materialize(Catalog(spark, root).normalized_sheets, "normalized-sheets")
+    publish(spark, output or scratch_path(spark, "sheets"), lambda path: write_sheet_tables(sheets, path))
+    return sheets.select("file", "sheet", "row_id", "column", "value")
+
+
+def workbook_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell of the stored workbooks, compared with the last cell snapshot."""
+    t = Catalog(spark, root).t
+    return compare_with_cells(materialize(decode_workbooks(t.workbook_files), "workbook-cells"), t.sheet_cells)
+
+
+def training_workbook_refresh(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publishes the training sessions that the stored workbooks hold, and marks what changed since the snapshot."""
+    c = Catalog(spark, root)
+    cells = materialize(current_cells(decode_workbooks(c.t.workbook_files)), "workbook-cells")
+    headers = sheet_headers(cells)
+    new = TR.training_session_list(present_cells(cells, headers), headers, c.cfg)
+    new = publish_table(new, output or scratch_path(spark, "training-sessions"))
+    return TR.compare_training_sessions(new, c.training_sessions)
 
 
 def training_session_list(spark: SparkSession, root: str) -> DataFrame:
@@ -63,9 +92,14 @@ def training_subject_roster(spark: SparkSession, root: str) -> DataFrame:
     return Catalog(spark, root).roster
 
 
-def tracking_sheet_import(spark: SparkSession, root: str) -> DataFrame:
+def tracking_sheet_import(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Imports the recording tracking sheet and publishes the manifest with its new recordings appended."""
     c = Catalog(spark, root)
-    return TR.tracking_sheet_import(c.t.sheet_cells, c.t.manifest_entries, c.cfg)
+    manifest = c.t.manifest_entries
+    imported = materialize(TR.tracking_sheet_import(c.t.sheet_cells, manifest, c.cfg), "tracking")
+    publish_table(manifest.unionByName(TR.tracking_manifest_rows(imported, manifest, c.cfg.tracking_manifest)),
+                  output or scratch_path(spark, "manifest"))
+    return imported
 
 
 def session_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -121,9 +155,10 @@ def session_key_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 # assets ------------------------------------------------------------------------
-def asset_catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
+def asset_catalog_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publishes the assets keyed by acquisition and, apart, those whose name holds none."""
     c = Catalog(spark, root)
-    return A.asset_catalog(c.keyed, c.acq_index)
+    return publish_checked(materialize(A.asset_catalog(c.keyed, c.acq_index), "assets"), output or scratch_path(spark, "asset-catalog"))
 
 
 def acquisition_index(spark: SparkSession, root: str) -> DataFrame:
@@ -196,8 +231,10 @@ def unregistered_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 # files ---------------------------------------------------------------------------
-def object_inventory_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return object_inventory(Catalog(spark, root).t.object_listing).select(*INVENTORY_COLUMNS)
+def object_inventory_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publishes the object inventory: every path once, with its storage root and its depth below it."""
+    inventory = object_inventory(Catalog(spark, root).t.object_listing).select(*INVENTORY_COLUMNS)
+    return publish_table(inventory, output or scratch_path(spark, "inventory"))
 
 
 def raw_file_listing(spark: SparkSession, root: str) -> DataFrame:

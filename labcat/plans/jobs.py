@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from labcat.operators import jobs as J
 from labcat.operators import queue as Q
-from labcat.plans.context import Catalog
+from labcat.plans.context import Catalog, materialize
+from labcat.session import scratch_path
+from labcat.sources.published import publish, publish_tables
 
 
 class JobsCatalog(Catalog):
-    """Adds the job and queue tables to the session catalog."""
+    """Adds the job and queue tables to the session catalog; ``ledger`` takes the place of the snapshot's queues."""
+
+    def __init__(self, spark: SparkSession, root: str, ledger: DataFrame | None = None, **options):
+        super().__init__(spark, root, **options)
+        self._ledger = ledger
+
+    @property
+    def job_ledger(self) -> DataFrame:
+        return self.t.job_ledger if self._ledger is None else self._ledger
 
     @property
     def errors(self) -> DataFrame:
@@ -19,11 +29,11 @@ class JobsCatalog(Catalog):
 
     @property
     def ledger(self) -> DataFrame:
-        return J.ledger_ingest(self.t.job_ledger)
+        return J.ledger_ingest(self.job_ledger)
 
     @property
     def refreshed(self) -> DataFrame:
-        return J.ledger_refresh(self.t.job_ledger, self.t.computations)
+        return J.ledger_refresh(self.job_ledger, self.t.computations)
 
     @property
     def outputs(self) -> DataFrame:
@@ -51,8 +61,15 @@ def job_ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
         "is_superseded")
 
 
-def job_ledger_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return JobsCatalog(spark, root).refreshed
+def _publish_ledger(spark: SparkSession, ledger: DataFrame, output: str | None) -> None:
+    publish(spark, output or scratch_path(spark, "ledger"), lambda path: Q.write_ledger_snapshot(ledger, path))
+
+
+def job_ledger_refresh(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publishes the queues with every stored job replaced by its current record."""
+    refreshed = materialize(JobsCatalog(spark, root).refreshed, "refreshed")
+    _publish_ledger(spark, Q.as_ledger(refreshed), output)
+    return refreshed
 
 
 def active_job_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -82,9 +99,12 @@ def process_backlog(spark: SparkSession, root: str, overwrite: bool = False) ->
     return JobsCatalog(spark, root).backlog(overwrite)
 
 
-def queue_backlog_enqueue(spark: SparkSession, root: str) -> DataFrame:
+def queue_backlog_enqueue(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publishes the queues with sessions that lack a process's output appended; returns those."""
     c = JobsCatalog(spark, root)
-    return Q.enqueue_backlog(c.backlog(False), c.ledger)
+    appended = materialize(Q.enqueue_backlog(c.backlog(False), c.ledger), "appended")
+    _publish_ledger(spark, Q.append_to_ledger(J.distinct_ledger(c.job_ledger), appended), output)
+    return appended
 
 
 def queue_run_plan(spark: SparkSession, root: str, rerun_all: bool = False, rerun_errored: bool = True) -> DataFrame:
@@ -105,10 +125,33 @@ def sorting_rerun_candidates(spark: SparkSession, root: str, include_errored: bo
                                include_errored, c.cfg)
 
 
-def sorting_queue_upsert(spark: SparkSession, root: str) -> DataFrame:
+def processing_cycle(spark: SparkSession, root: str, output: str | None = None, ledger: DataFrame | None = None) -> DataFrame:
+    """One cycle of all queues: refresh jobs, append the backlog, and decide what each entry needs next.
+
+    Publishes the next ledger (table ``ledger``), the ``decisions`` and the
+    catalog rows of finished results (``new_assets``) in one step. ``ledger``
+    is the present one, by default the snapshot's.
+    """
+    c = JobsCatalog(spark, root, ledger=ledger)
+    appended = Q.enqueue_backlog(c.backlog(False), c.ledger)
+    following = materialize(Q.append_to_ledger(Q.as_ledger(c.refreshed), appended), "next-ledger")
+    entries, refreshed = J.ledger_ingest(following), J.ledger_refresh(following, c.t.computations)
+    errors = materialize(c.errors, "job-errors")
+    plan = Q.run_plan(Q.pending_runs(refreshed, errors), entries, c.t.process_catalog, c.raw_pick, c.process_picks)
+    results = materialize(Q.publishable_results(refreshed, entries, errors, c.raw_pick, c.process_picks, c.data_assets,
+                                                False, c.cfg), "new-assets")
+    written = publish_tables({"ledger": following, "decisions": Q.next_actions(following, plan, results), "new_assets": results},
+                             output or scratch_path(spark, "cycle"))
+    return written["decisions"]
+
+
+def sorting_queue_upsert(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publishes the queues with every session that needs sorting again queued; returns the sorting queue."""
     c = JobsCatalog(spark, root)
     changes = Q.resort_candidates(c.uploaded_ephys, c.ephys_flags, c.ledger, c.sorted_pick, c.errors, False, c.cfg)
-    return Q.upsert_sorting_queue(c.ledger, changes)
+    merged = materialize(Q.upsert_sorting_queue(c.ledger, changes), "sorting-queue")
+    _publish_ledger(spark, Q.merge_sorting_queue(J.distinct_ledger(c.job_ledger), merged), output)
+    return merged
 
 
 def nwb_export_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -13,8 +13,10 @@ from labcat.operators import records as RC
 from labcat.operators import registry as R
 from labcat.operators import reports as RP
 from labcat.operators import targeting as TG
-from labcat.plans.context import Catalog
+from labcat.plans.context import Catalog, materialize
+from labcat.session import scratch_path
 from labcat.sources import exports as EX
+from labcat.sources.published import publish
 
 CACHE_VERSION = "0.0.210"
 
@@ -49,7 +51,7 @@ def latest_component_version(spark: SparkSession, root: str) -> DataFrame:
     return CO.latest_component_version(CO.cached_component_files(c.inventory, c.cfg))
 
 
-def component_consolidation(spark: SparkSession, root: str) -> DataFrame:
+def component_consolidation_plan(spark: SparkSession, root: str) -> DataFrame:
     """Per cache version and component: session files to consolidate, their bytes and any existing copy."""
     c = Catalog(spark, root)
     return CO.consolidation_plan(CO.cached_component_files(c.inventory, c.cfg))
@@ -83,12 +85,18 @@ def sorting_probe_coverage(spark: SparkSession, root: str) -> DataFrame:
                                      TG.probe_insertions(c.registry, c.t.probe_targeting, c.cfg))
 
 
-def manifest_export_json(spark: SparkSession, root: str) -> DataFrame:
-    return EX.manifest_documents(Catalog(spark, root).t.manifest_entries).drop("first_pos")
+def manifest_export_json(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publishes one JSON document for each manifest file; returns its sections."""
+    sections = materialize(EX.manifest_documents(Catalog(spark, root).t.manifest_entries), "manifest-sections")
+    publish(spark, output or scratch_path(spark, "manifest-documents"), lambda path: EX.write_manifest_documents(sections, path))
+    return sections.drop("first_pos")
 
 
-def ledger_export_json(spark: SparkSession, root: str) -> DataFrame:
-    return EX.ledger_documents(Catalog(spark, root).t.job_ledger)
+def ledger_export_json(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publishes one JSON file for each processing queue; returns the documents."""
+    documents = materialize(EX.ledger_documents(Catalog(spark, root).t.job_ledger), "queue-documents")
+    publish(spark, output or scratch_path(spark, "queue-documents"), lambda path: EX.write_ledger_documents(documents, path))
+    return documents
 
 
 def asset_orphan_results(spark: SparkSession, root: str) -> DataFrame:

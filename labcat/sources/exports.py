@@ -35,7 +35,7 @@ def manifest_documents(entries: DataFrame) -> DataFrame:
              & F.coalesce(F.size("issues") <= 0, F.lit(True)))
     config = F.to_json(F.struct(
         "idx", "day", "ephys_day",
-        F.try_parse_json("session_kwargs").alias("session_kwargs"), "notes",
+        F.coalesce(F.try_parse_json("session_kwargs"), F.col("session_kwargs").cast("variant")).alias("session_kwargs"), "notes",
         F.when(F.size("issues") > 0, F.col("issues")).alias("issues")))
     element = F.when(plain, _json_string(F.col("source_path"))).otherwise(
         F.concat(F.lit("{"), _json_string(F.col("source_path")), F.lit(":"), config, F.lit("}")))
@@ -81,11 +81,14 @@ def read_manifest_documents(spark: SparkSession, path: str) -> DataFrame:
     rows = rows.select("*", F.explode_outer(F.map_entries("obj")).alias("kv"))
     cfg = F.col("kv.value")
     get = lambda k, t: F.try_variant_get(cfg, f"$.{k}", t)
+    options = get("session_kwargs", "variant")
     return rows.select(
         "entry_pos", "manifest_file", "session_type", "project",
         F.coalesce(F.col("kv.key"), F.try_variant_get("el", "$", "string")).alias("source_path"),
         get("idx", "int").alias("idx"), get("day", "int").alias("day"), get("ephys_day", "int").alias("ephys_day"),
-        F.to_json(F.try_variant_get(cfg, "$.session_kwargs", "variant")).alias("session_kwargs"),
+        # Options that are no JSON were kept as a string.
+        F.when(F.schema_of_variant(options) == "STRING", F.try_variant_get(options, "$", "string")).otherwise(
+            F.to_json(options)).alias("session_kwargs"),
         get("notes", "string").alias("notes"),
         F.coalesce(get("issues", "array<string>"), F.array().cast("array<string>")).alias("issues"))
 

@@ -37,8 +37,3 @@ def manifest_ingest(entries: DataFrame) -> DataFrame:
 MANIFEST_INGEST_COLUMNS = ["entry_pos", "session_type", "project", "subject", "session_date", "idx",
                            "session_id", "is_ephys", "is_sync", "options_valid", "reason"]
 
-
-def write_manifest_ingest(ingested: DataFrame, keyed_path: str, quarantine_path: str) -> None:
-    """Writes keyed entries and, apart, the entries without a session key."""
-    ingested.where(F.col("reason").isNull()).write.mode("overwrite").parquet(keyed_path)
-    ingested.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)

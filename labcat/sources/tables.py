@@ -43,6 +43,7 @@ SCHEMAS: dict[str, str] = {
         "has_results boolean, result_names array<string>"
     ),
     "sheet_cells": "file string, sheet string, row_pos int, col_pos int, value string",
+    "workbook_files": "path string, file string, content binary",
     "probe_targeting": (
         "row_id bigint, session string, day int, implant string, probe_a string, "
         "probe_b string, probe_c string, probe_d string, probe_e string, probe_f string"
