@@ -39,17 +39,24 @@ class PartVisitor:
         self.pieces: list[str] = []
         self.attachments: list[dict] = []
         self.length = start
+        self._last = ""  # last character of the text so far
 
     def visit(self, part) -> None:
         getattr(self, f"visit_{part['kind']}", self.visit_attachment)(part)
 
     def visit_text(self, part) -> None:
-        self._add(escape(part["text"] or ""))
+        """Texts in a row are escaped as one, so that no control string can arise where they meet."""
+        text = part["text"] or ""
+        if text[:1] == "|" and self._last == "<":
+            self._add("|")
+        self._last = text[-1:] or self._last
+        self._add(escape(text))
 
     def visit_attachment(self, part) -> None:
         """Images, audio and documents; ``tokens`` is what the placeholder expands to."""
         self.attachments.append({"kind": part["kind"], "ref": part["ref"], "start": self.length,
                                  "tokens": int(part["tokens"] or 0)})
+        self._last = ""
         self._add(f"<|{part['kind']}|>")
 
     visit_image = visit_audio = visit_document = visit_attachment
