@@ -15,7 +15,7 @@ from labcat.llm.paragraph_dedup import repeated_paragraphs
 from labcat.llm.phrases import collocations
 from labcat.llm.quality_classifier import score_quality
 from labcat.llm.quality_rules import quality_verdicts
-from labcat.llm.sharding import shard_by_tree, text_position
+from labcat.llm.sharding import shard_by_tree
 from labcat.llm.simhash import near_duplicates
 from labcat.llm.suffix_dedup import without_repeats
 from labcat.llm.token_counts import count_tokens, default_model_file
@@ -68,7 +68,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in 40 shards of near-equal bytes, alike in language, source and length."""
     documents = read(spark, folder, "documents")
     placed = shard_by_tree(documents, 40, {
-        "language": text_position("lang"), "source": text_position("source"),
+        "language": F.col("lang"), "source": F.col("source"),
         "length": F.log1p(F.coalesce(F.octet_length("text"), F.lit(0)))})
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
