@@ -119,8 +119,7 @@ def _match(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     data = b"".join(rows["text"])
     order = SuffixOrder(data, starts, length)
     flags = np.zeros((2, len(data)), bool)
-    flags[0, order.starts] = order.longest_factors() >= length
-    flags[1, order.starts] = order.longest_previous_factors() >= length
+    flags[1, order.starts], flags[0, order.starts] = order.repeats()
     anywhere, earlier = ([_ranges(flag[a:a + n]) for a, n in zip(offsets, counts)] for flag in flags)
     return pd.DataFrame({"gram": rows["gram"], "context": rows["context"], "anywhere": anywhere, "earlier": earlier})
 

@@ -1,4 +1,4 @@
-"""Suffix order of bytes and longest previous factors, in vectorised steps, for up to 2 GB of data."""
+"""Suffix order of bytes and previous factors, in vectorised steps, for up to 2 GB of data."""
 
 from __future__ import annotations
 
@@ -10,26 +10,29 @@ STEP = 8  # bytes compared at once at the first level
 class SuffixOrder:
     """The order of the suffixes at ``starts`` by their first ``length`` bytes, at least.
 
-    Ranks by 8, 16, 32, ... bytes are kept, so that the common prefix of any
-    two suffixes takes one comparison for each level.
+    Each start has ``length`` bytes (8 or more) of the data ahead. Suffixes
+    are ranked by their first 8, 16, 32, ... bytes.
     """
 
     def __init__(self, data: bytes, starts: np.ndarray, length: int):
         raw = np.frombuffer(data, np.uint8)
-        self.size, self.raw = len(raw), raw
+        size, width = len(raw), STEP
         padded = np.concatenate([raw, np.zeros(STEP, np.uint8)]).astype(np.uint64)
-        key = np.zeros(self.size, np.uint64)
+        key = np.zeros(size, np.uint64)
         for k in range(STEP):
-            key = (key << np.uint64(8)) | padded[k:k + self.size]
-        self.ranks, width = [self._ranked(key)], STEP
-        while width < length:
-            rank = self.ranks[-1]
+            key = (key << np.uint64(8)) | padded[k:k + size]
+        rank = self._ranked(key)
+        while True:
+            if width <= length:  # the widest ranks that lie within the length tell which suffixes share it
+                self.ranks, self.rest = rank, length - width
+            if width >= length:
+                break
             key = rank[:-1].astype(np.uint64)
-            key *= np.uint64(self.size + 1)
-            key[:max(0, self.size - width)] += rank[width:-1].astype(np.uint64)
-            self.ranks.append(self._ranked(key))
+            key *= np.uint64(size + 1)
+            key[:max(0, size - width)] += rank[width:-1].astype(np.uint64)
+            rank = self._ranked(key)
             width *= 2
-        self.starts = starts[np.argsort(self.ranks[-1][starts], kind="stable")]
+        self.starts = starts[np.argsort(rank[starts], kind="stable")]
 
     def _ranked(self, key: np.ndarray) -> np.ndarray:
         """Ranks from 1; the end of the data has rank 0."""
@@ -39,22 +42,10 @@ class SuffixOrder:
         ranks[order] = np.cumsum(np.append(True, key[1:] != key[:-1])[:len(key)], dtype=np.int32)
         return ranks
 
-    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Bytes that the suffixes at a and b share at their start, up to twice the longest level."""
-        a, b = a.copy(), b.copy()
-        begun = a.copy()
-        for level in range(len(self.ranks) - 1, -1, -1):
-            same = self.ranks[level][a] == self.ranks[level][b]
-            ahead = np.where(same, STEP << level, 0)
-            a, b = np.minimum(a + ahead, self.size), np.minimum(b + ahead, self.size)
-        for _ in range(STEP - 1):  # what is left of a step
-            inside = np.flatnonzero((a < self.size) & (b < self.size))
-            inside = inside[self.raw[a[inside]] == self.raw[b[inside]]]
-            if not len(inside):
-                break
-            a[inside] += 1
-            b[inside] += 1
-        return a - begun
+    def _shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the suffixes at a and b begin with the same ``length`` bytes: two ranges that overlap are the same."""
+        ranks, rest = self.ranks, self.rest
+        return (ranks[a] == ranks[b]) & (ranks[a + rest] == ranks[b + rest])
 
     def _smaller(self) -> np.ndarray:
         """For each place in suffix order, the last place before it that has a smaller position, or -1."""
@@ -66,22 +57,21 @@ class SuffixOrder:
                 return places
             places[larger] = places[places[larger]]
 
-    def longest_previous_factors(self) -> np.ndarray:
-        """For each suffix in order, its longest match with one that starts earlier in the data.
+    def repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each suffix in order, whether its longest previous factor has ``length`` bytes, and whether it or a later one's has.
 
-        That match is with the nearest smaller position before or after it
-        in suffix order.
+        A suffix's longest match with one that starts earlier is with the
+        nearest smaller position before or after it in suffix order. The
+        first of equal strings is such a position for the second.
         """
         before = self._smaller()
         self.starts = self.starts[::-1]
         after = len(self.starts) - 1 - self._smaller()[::-1]
         self.starts = self.starts[::-1]
-        best = np.zeros(len(self.starts), np.int64)
+        earlier, source = np.zeros((2, len(self.starts)), bool)
         for places, found in ((before, before >= 0), (after, after < len(self.starts))):
-            best[found] = np.maximum(best[found], self.common(self.starts[places[found]], self.starts[found]))
-        return best
-
-    def longest_factors(self) -> np.ndarray:
-        """For each suffix in order, its longest match with any other: a neighbour in suffix order."""
-        shared = self.common(self.starts[:-1], self.starts[1:])
-        return np.maximum(np.append(shared, 0), np.insert(shared, 0, 0))
+            found = np.flatnonzero(found)
+            found = found[self._shared(self.starts[places[found]], self.starts[found])]
+            earlier[found] = True
+            source[places[found]] = True
+        return earlier, earlier | source

@@ -195,14 +195,15 @@ def test_components_of_a_long_chain(spark):
     assert {r.component for r in components.connected_components(edges).collect()} == {0}
 
 
-def test_longest_factors_equal_plain_search():
-    data = b"abcabcabdabcabcab" * 3 + b"zz"
-    order = suffixes.SuffixOrder(data, np.arange(len(data)), 64)
-    common = lambda a, b: len(os.path.commonprefix([data[a:], data[b:]]))
-    previous, anywhere = order.longest_previous_factors(), order.longest_factors()
+@pytest.mark.parametrize("length", [8, 11, 16, 23, 40])
+def test_repeats_equal_plain_search(length):
+    data = b"abcabcabdabcabcab" * 3 + bytes(random.Random(2).choices(b"ab", k=300)) + b"zz"
+    order = suffixes.SuffixOrder(data, np.arange(len(data) - length + 1), length)
+    earlier, anywhere = order.repeats()
     for place, start in enumerate(order.starts):
-        assert previous[place] == max([common(start, k) for k in range(start)], default=0)
-        assert anywhere[place] == max(common(start, k) for k in range(len(data)) if k != start)
+        text = data[start:start + length]
+        assert earlier[place] == (data.find(text) < start)
+        assert anywhere[place] == (data.find(text) < start or data.find(text, start + 1) > start)
 
 
 @pytest.mark.parametrize("most_runs", [None, 1])
