@@ -27,7 +27,7 @@ _WHOLE = ["  ", f" {NO_BREAK} {NO_BREAK}", *SPECIAL]  # texts with one of these
 class BytePairEncoder:
     """Encodes texts to little-endian 32-bit ids; a special token's string in a text is that token."""
 
-    def __init__(self, rank_file: str, most_units: int = 200_000):
+    def __init__(self, rank_file: str, most_units: int = 500_000):
         import tiktoken
 
         with open(rank_file, "rb") as lines:
