@@ -24,6 +24,8 @@ from labcat.llm.blocks import lists_of, map_texts
 from labcat.llm.components import connected_components
 from labcat.session import write_and_read
 
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
 
 def tune_bands(threshold: float, recall: float = 0.99, hashes: int = 40) -> tuple[int, int]:
     """Bands and rows with the longest rows that still find ``recall`` of the pairs at the threshold."""
@@ -32,20 +34,42 @@ def tune_bands(threshold: float, recall: float = 0.99, hashes: int = 40) -> tupl
     return max(fits, key=lambda fit: fit[1])
 
 
-def paragraph_shingles(text: bytes, least_words: int, shingle: int) -> list[tuple[int, int, np.ndarray]]:
-    """Place, digest and distinct shingle hashes of each long enough line, in ASCII lower case."""
+def _hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word in ASCII lower case, words of every line, and lines of every text."""
     import xxhash
 
-    found, digest = [], xxhash.xxh64_intdigest
-    for place, line in enumerate(text.lower().split(b"\n")):
-        words = line.split()
-        if len(words) >= max(least_words, 1):
-            joined = b" ".join(words)
-            ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-            stops = (ends[min(shingle, len(words)) - 1:] - 1).tolist()
-            hashes = {digest(joined[a:b]) for a, b in zip([0, *ends.tolist()], stops)}
-            found.append((place, digest(joined, 1), np.fromiter(hashes, np.uint64, len(hashes))))
-    return found
+    parts = [text.lower().split(b"\n") for text in texts]
+    lines = [line.split() for line in chain.from_iterable(parts)]
+    counts = np.fromiter(map(len, lines), np.int64, len(lines))
+    words = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(lines)), np.uint64, counts.sum())
+    return words, counts, np.fromiter(map(len, parts), np.int64, len(parts))
+
+
+def _windows(words: np.ndarray, length: int) -> np.ndarray:
+    """Digest of every ``length`` consecutive words."""
+    digests = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for k in range(length):
+        digests = digests * MIX + words[k:k + len(digests)]
+    return digests ^ (digests >> np.uint64(29))
+
+
+def paragraph_shingles(texts: list[bytes], least_words: int, shingle: int) -> tuple[np.ndarray, ...]:
+    """The long enough lines of some texts, and the shingles of all these lines in one array.
+
+    Returns each line's text number, place in the text, number of words,
+    digest and number of shingles, then the shingles line by line.
+    """
+    words, counts, lines = _hashed_words(texts)
+    chosen = np.flatnonzero(counts >= max(least_words, shingle))
+    text = np.repeat(np.arange(len(texts)), lines)[chosen]
+    place = chosen - (np.cumsum(lines) - lines)[text]
+    n = counts[chosen] - shingle + 1
+    starts = np.cumsum(n) - n
+    within = np.arange(n.sum()) - np.repeat(starts, n)
+    shingles = _windows(words, shingle)[np.repeat((np.cumsum(counts) - counts)[chosen], n) + within]
+    powers = np.cumprod(np.full(n.max(initial=0), MIX))
+    digest = np.add.reduceat(shingles * powers[within], starts) if len(n) else np.zeros(0, np.uint64)
+    return text, place, counts[chosen], digest.view(np.int64), n, shingles
 
 
 def text_pieces(text: bytes, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -54,60 +78,60 @@ def text_pieces(text: bytes, length: int, window: int) -> tuple[np.ndarray, np.n
     Pieces are ``length`` words in ASCII lower case. Any ``length + window - 1``
     words that two texts share hold a piece that is chosen in both.
     """
-    import xxhash
-
-    lines = [line.split() for line in text.lower().split(b"\n")]
-    counts = np.fromiter(map(len, lines), np.int64, len(lines))
-    n = int(counts.sum()) - length + 1
-    if n < 1:
+    words, counts, _ = _hashed_words([text])
+    digests = _windows(words, length)
+    if not len(digests):
         return np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint64)
-    words = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(lines)), np.uint64, n + length - 1)
-    digests = np.zeros(n, np.uint64)
-    for k in range(length):
-        digests = digests * np.uint64(0x9E3779B97F4A7C15) + words[k:k + n]
-    digests ^= digests >> np.uint64(29)
-    least = np.lib.stride_tricks.sliding_window_view(digests, min(window, n)).argmin(axis=1)
+    least = np.lib.stride_tricks.sliding_window_view(digests, min(window, len(digests))).argmin(axis=1)
     starts = np.unique(least + np.arange(len(least)))
-    line_of = np.repeat(np.arange(len(lines), dtype=np.int32), counts)
+    line_of = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
     return starts.astype(np.int32), line_of[starts], line_of[starts + length - 1], digests[starts]
 
 
-def _band_keys(shingles: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
+def _band_keys(values: np.ndarray, lengths: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One key for each paragraph and band, from the least hash under each of bands x rows permutations."""
     factors = np.random.default_rng(3).integers(0, 1 << 63, (bands * rows, 2), np.uint64) * 2 + 1
-    values = np.concatenate(shingles)
-    starts = np.cumsum([0, *map(len, shingles[:-1])])
-    keys = np.zeros((len(shingles), bands), np.uint64)
-    for k, (factor, shift) in enumerate(factors):
-        mixed = values * factor + shift
-        least = np.minimum.reduceat(mixed ^ (mixed >> np.uint64(29)), starts)
-        keys[:, k // rows] = (keys[:, k // rows] ^ least) * np.uint64(0x9E3779B97F4A7C15)
+    keys = np.zeros((len(lengths), bands), np.uint64)
+    if len(lengths):
+        starts = np.cumsum(lengths) - lengths
+        for k, (factor, shift) in enumerate(factors):
+            mixed = values * factor + shift
+            least = np.minimum.reduceat(mixed ^ (mixed >> np.uint64(29)), starts)
+            keys[:, k // rows] = (keys[:, k // rows] ^ least) * MIX
     return keys
 
 
-def _paragraphs(docs: DataFrame, least_words: int, shingle: int, bands: tuple[int, int] | None = None,
-                shingles: bool = False) -> DataFrame:
-    """doc_id, place and digest of every paragraph, and either its band ``keys`` or its ``shingles`` on request."""
-    extra = ["keys"] if bands else ["shingles"] if shingles else []
-
+def _paragraphs(docs: DataFrame, least_words: int, shingle: int, bands: tuple[int, int] | None = None) -> DataFrame:
+    """doc_id, place, number of words and digest of every paragraph, and its band ``keys`` if bands are given."""
     def each(block: pa.RecordBatch) -> pa.RecordBatch:
-        ids, rows = [], []
-        for doc, text in zip(block.column("doc_id").to_pylist(), block.column("text").cast(pa.binary()).to_pylist()):
-            found = paragraph_shingles(text, least_words, shingle)
-            ids += [doc] * len(found)
-            rows += found
-        columns = [pa.array(ids, pa.int64()), pa.array([r[0] for r in rows], pa.int32()),
-                   pa.array(np.array([r[1] for r in rows], np.uint64).view(np.int64))]
+        text, place, words, digest, n, shingles = paragraph_shingles(
+            block.column("text").cast(pa.binary()).to_pylist(), least_words, shingle)
+        columns = {"doc_id": block.column("doc_id").take(pa.array(text)), "place": pa.array(place, pa.int32()),
+                   "words": pa.array(words, pa.int32()), "digest": pa.array(digest)}
         if bands:
-            keys = _band_keys([r[2] for r in rows], *bands) if rows else np.zeros((0, bands[0]), np.uint64)
-            columns.append(lists_of(keys.ravel().view(np.int64), [bands[0]] * len(rows), pa.int64()))
-        elif shingles:
-            hashes = np.concatenate([np.zeros(0, np.uint64), *(r[2] for r in rows)])
-            columns.append(lists_of(hashes.view(np.int64), [len(r[2]) for r in rows], pa.int64()))
-        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "place", "digest", *extra])
+            keys = _band_keys(shingles, n, *bands)
+            columns["keys"] = lists_of(keys.ravel().view(np.int64), np.full(len(n), bands[0]), pa.int64())
+        return pa.RecordBatch.from_pydict(columns)
+
+    return map_texts(docs, ["doc_id"], each, "doc_id bigint, place int, words int, digest bigint"
+                     + (", keys array<bigint>" if bands else ""))
+
+
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, least_words: int, shingle: int) -> DataFrame:
+    """Digest and distinct shingles of the ``wanted`` paragraphs (doc_id, place), read again from their documents."""
+    def each(block: pa.RecordBatch) -> pa.RecordBatch:
+        text, place, _, digest, n, shingles = paragraph_shingles(
+            block.column("text").cast(pa.binary()).to_pylist(), least_words, shingle)
+        places = block.column("places")
+        asked = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy()) << 32 | places.flatten().to_numpy()
+        chosen = np.isin(text << 32 | place, asked)
+        return pa.RecordBatch.from_pydict({"digest": pa.array(digest[chosen]), "shingles": lists_of(
+            shingles[np.repeat(chosen, n)].view(np.int64), n[chosen], pa.int64())})
 
-    return map_texts(docs, ["doc_id"], each, "doc_id bigint, place int, digest bigint"
-                     + "".join(f", {name} array<bigint>" for name in extra))
+    places = wanted.groupBy(F.col("doc_id").alias("holder")).agg(F.collect_list("place").alias("places"))
+    holders = docs.select("doc_id", "text").join(places, F.col("doc_id").eqNullSafe(F.col("holder")))
+    return map_texts(holders, ["places"], each, "digest bigint, shingles array<bigint>").select(
+        "digest", F.array_distinct("shingles").alias("shingles"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -124,11 +148,12 @@ def _commonness(sets: DataFrame) -> DataFrame:
         F.count("*").alias("size"), F.count_if(F.col("n") > 1).alias("shared"), F.avg("n").alias("common"))
 
 
-def similar_paragraphs(distinct: DataFrame, shingles: DataFrame, threshold: float, bucket_rows: int = 20) -> DataFrame:
-    """Links between distinct paragraphs (digest, keys) that are alike.
+def similar_paragraphs(distinct: DataFrame, docs: DataFrame, threshold: float, least_words: int = 5, shingle: int = 5,
+                       bucket_rows: int = 20) -> DataFrame:
+    """Links between distinct paragraphs (digest, keys, and doc_id and place of one occurrence) that are alike.
 
-    ``shingles`` (digest, shingles) may repeat a paragraph; only those that
-    share a bucket are looked at.
+    Shingles are read from ``docs`` for those paragraphs only that share a
+    bucket with another.
 
     In a bucket of up to ``bucket_rows`` all pairs are candidates. In a
     larger one its members are first compared with the one whose shingles are
@@ -136,12 +161,12 @@ def similar_paragraphs(distinct: DataFrame, shingles: DataFrame, threshold: floa
     Members outside the bucket's largest class are then compared with all of
     it, unless they have too many shingles that no other paragraph has.
     """
-    members = distinct.select("digest", F.posexplode("keys").alias("band", "key"))
-    at = ["band", "key"]
+    members = distinct.select("digest", F.explode("keys").alias("key"))
+    at = ["key"]
     sizes = members.groupBy(*at).agg(F.count("*").alias("n"))
     members = write_and_read(members.join(sizes.where("n > 1"), at), "paragraph-buckets")
-    met = members.select("digest").distinct()
-    sets = write_and_read(shingles.select("digest", "shingles").join(met, "digest", "left_semi").groupBy("digest").agg(
+    met = distinct.select("digest", "doc_id", "place").join(members.select("digest").distinct(), "digest", "left_semi")
+    sets = write_and_read(_shingle_sets(docs, met, least_words, shingle).groupBy("digest").agg(
         F.first("shingles").alias("shingles")), "paragraph-shingles")
     small, large = members.where(F.col("n") <= bucket_rows), members.where(F.col("n") > bucket_rows)
     pairs = small.select(*at, F.col("digest").alias("a")).join(small.select(*at, F.col("digest").alias("b")), at).where(
@@ -203,25 +228,26 @@ def shared_passages(docs: DataFrame, lines: DataFrame, length: int = 16, window:
 
 
 def repeated_paragraphs(docs: DataFrame, threshold: float = 0.8, least_words: int = 5, shingle: int = 5) -> DataFrame:
-    """Text that occurs more than once: doc_id, ``place`` (line), ``first_doc_id``, ``removed``, ``start`` and ``stop``.
+    """Text that occurs more than once: doc_id, ``place`` (line), ``first_doc_id``, ``removed``, ``words``, ``start``, ``stop``.
 
     ``first_doc_id`` holds the class's first occurrence, which alone is not
     ``removed``. Paragraphs without a like are not returned, nor are null,
     empty and short texts. Rows that repeat a doc_id repeat its paragraphs.
     Passages outside such paragraphs follow, with their first and last word
-    (``start``, ``stop``); a whole paragraph has null there.
+    (``start``, ``stop``); a whole paragraph has null there. ``words`` is the
+    length of either, for those who want to keep short common lines.
     """
-    bands = tune_bands(threshold)
-    distinct = write_and_read(_paragraphs(docs, least_words, shingle, bands).groupBy("digest").agg(
-        F.first("keys").alias("keys")), "distinct-paragraphs")
-    shingles = _paragraphs(docs, least_words, shingle, shingles=True)
-    classes = connected_components(similar_paragraphs(distinct, shingles, threshold)).withColumnRenamed("node", "digest")
-    placed = _paragraphs(docs, least_words, shingle).join(classes, "digest", "left").select(
-        "doc_id", "place", F.coalesce("component", "digest").alias("component"))
-    placed = write_and_read(placed, "placed-paragraphs")
+    found = _paragraphs(docs, least_words, shingle, tune_bands(threshold))
+    distinct = write_and_read(found.groupBy("digest").agg(F.first(F.struct("doc_id", "place", "keys")).alias("one")).select(
+        "digest", "one.*"), "distinct-paragraphs")
+    classes = connected_components(similar_paragraphs(distinct, docs, threshold, least_words, shingle))
+    placed = _paragraphs(docs, least_words, shingle).join(classes.withColumnRenamed("node", "digest"), "digest", "left")
+    placed = write_and_read(placed.select(
+        "doc_id", "place", "words", F.coalesce("component", "digest").alias("component")), "placed-paragraphs")
     repeated = placed.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
     lines = write_and_read(placed.join(repeated.where("n > 1"), "component").select(
         "doc_id", "place", F.col("first.doc_id").alias("first_doc_id"),
-        (F.struct("doc_id", "place") != F.col("first")).alias("removed")), "repeated-paragraphs")
+        (F.struct("doc_id", "place") != F.col("first")).alias("removed"), "words"), "repeated-paragraphs")
     whole = F.lit(None).cast("int")
-    return lines.select("*", whole.alias("start"), whole.alias("stop")).union(shared_passages(docs, lines))
+    passages = shared_passages(docs, lines).withColumn("words", F.expr("stop - start"))
+    return lines.select("*", whole.alias("start"), whole.alias("stop")).unionByName(passages)

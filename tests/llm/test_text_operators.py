@@ -262,12 +262,26 @@ def test_short_paragraphs_are_compared_too(spark):
     assert {(r.doc_id, r.place, r.first_doc_id, r.removed) for r in rows} == {(0, 1, 0, False), (1, 0, 0, True)}
 
 
+def test_paragraph_shingles_equal_those_cut_line_by_line():
+    texts = [text.encode() for text in [f"{prose(50, 12)}\n\n{prose(51, 3)}\n {prose(52, 5)} ", "", prose(50, 12).upper(), "\n\n"]]
+    text, place, words, digest, n, shingles = paragraph_dedup.paragraph_shingles(texts, 5, 5)
+    lines = [(i, k, line.lower().split()) for i, t in enumerate(texts) for k, line in enumerate(t.split(b"\n"))]
+    lines = [(i, k, line) for i, k, line in lines if len(line) >= 5]
+    assert list(zip(text, place, words)) == [(i, k, len(line)) for i, k, line in lines]
+    cut = [tuple(line[k:k + 5]) for _, _, line in lines for k in range(len(line) - 4)]
+    assert len(set(zip(cut, shingles))) == len(set(cut)) == len(set(shingles)) and n.sum() == len(cut)
+    assert digest[0] == digest[2] != digest[1]
+
+
+def test_paragraph_repeats_of_an_empty_table(spark):
+    assert paragraph_dedup.repeated_paragraphs(documents(spark, [])).count() == 0
+
+
 def test_crowded_buckets_lose_no_link(spark):
     words = prose(8, 80).split()
     texts = [" ".join([*words[:k], f"new{k}", *words[k + 1:]]) for k in range(40)]
-    distinct = paragraph_dedup._paragraphs(documents(spark, texts), 30, 5, (10, 4)).select("digest", "keys")
-    shingles = paragraph_dedup._paragraphs(documents(spark, texts), 30, 5, shingles=True)
-    links = paragraph_dedup.similar_paragraphs(distinct, shingles, 0.8, bucket_rows=2)
+    distinct = paragraph_dedup._paragraphs(documents(spark, texts), 30, 5, (10, 4))
+    links = paragraph_dedup.similar_paragraphs(distinct, documents(spark, texts), 0.8, bucket_rows=2)
     assert len({r.component for r in components.connected_components(links).collect()}) == 1
 
 
