@@ -143,15 +143,19 @@ def raw_asset_pick(matches: DataFrame) -> DataFrame:
                  [F.col("name").startswith("ecephys"), F.col("created"), F.col("asset_id")])
 
 
+def sorting_candidates(matches: DataFrame, sorter: str = DEFAULT_CONFIG.sorter) -> DataFrame:
+    """Matched spike sorting outputs of one sorter, errored ones included."""
+    return matches.where(F.col("is_sorted") & (F.col("sorter") == sorter)
+                         & ~F.coalesce(F.col("is_sorting_analyzer"), F.lit(False)))
+
+
 def sorted_asset_pick(matches: DataFrame, sorter: str = DEFAULT_CONFIG.sorter) -> DataFrame:
     """Per session, the latest good spike sorting output, else the latest errored one.
 
     ``all_errored``: every candidate errored. ``newer_errored``: an errored
     candidate is newer than the pick.
     """
-    cand = (matches.where(F.col("is_sorted") & (F.col("sorter") == sorter)
-                          & ~F.coalesce(F.col("is_sorting_analyzer"), F.lit(False)))
-            .withColumn("err", F.coalesce(F.col("is_sorting_error"), F.lit(False))))
+    cand = sorting_candidates(matches, sorter).withColumn("err", F.coalesce(F.col("is_sorting_error"), F.lit(False)))
     agg = cand.groupBy("session_id").agg(
         F.max_by(F.struct("asset_id", "name", "created"),
                  F.struct(~F.col("err"), F.col("created"), F.col("asset_id"))).alias("pick"),
@@ -181,13 +185,16 @@ def surface_channel_asset(sessions: DataFrame, surface_by_day: DataFrame) -> Dat
                     .alias("surface_channels_id")))
 
 
+def process_candidates(matches: DataFrame, processes: tuple[str, ...] = DEFAULT_CONFIG.processes) -> DataFrame:
+    """Matched assets once for every process whose name theirs contains."""
+    procs = F.array(*[F.lit(p) for p in processes])
+    return matches.select("session_id", "asset_id", "name", "created",
+                          F.explode(F.filter(procs, lambda p: F.col("name").contains(p))).alias("process"))
+
+
 def process_asset_pick(matches: DataFrame, processes: tuple[str, ...] = DEFAULT_CONFIG.processes) -> DataFrame:
     """Per session and process, the latest matched asset whose name contains the process name."""
-    procs = F.array(*[F.lit(p) for p in processes])
-    hits = matches.select(
-        "session_id", "asset_id", "name", "created",
-        F.explode(F.filter(procs, lambda p: F.col("name").contains(p))).alias("process"))
-    return _pick(hits, ["session_id", "process"], ["asset_id", "name", "created"],
+    return _pick(process_candidates(matches, processes), ["session_id", "process"], ["asset_id", "name", "created"],
                  [F.col("created"), F.col("asset_id")])
 
 

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labcat.session import write_and_read
+
 
 def epoch_durations(epochs: DataFrame) -> DataFrame:
     """Whole-second stop less whole-second start, in minutes to two decimals (halves away from zero)."""
@@ -71,39 +73,96 @@ def subject_ages(sessions: DataFrame, acq_index: DataFrame, roster: DataFrame) -
                     F.round(secs / 86400.0, 0).cast("int").alias("age_days"))
 
 
-def validate_constraints(tables: dict[str, DataFrame], rules: list[dict]) -> DataFrame:
+def count_rule_values(tables: dict[str, DataFrame], rules: list[dict],
+                      keys: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    """Every table's rows counted (``n``) by the columns that rules and keys name, with a flag for each check.
+
+    Each table is scanned once, and copies are added up before they move; all
+    rules then read these counts.
+    """
+    counted = {}
+    for name in dict.fromkeys(name for r in rules for name in (r["table"], r.get("ref_table")) if name):
+        own = [r for r in rules if r["table"] == name]
+        columns = dict.fromkeys([
+            *(keys or {}).get(name, []), *(c for r in own for c in r.get("columns") or tables[name].columns),
+            *(c for r in rules if r.get("ref_table") == name for c in r["ref_columns"])])
+        checks = [(~F.coalesce(F.expr(r["condition"]), F.lit(True))).alias(f"breaks_{r['name']}")
+                  for r in own if r["kind"] == "check"]
+        rows = tables[name].select(*columns, *checks)
+        counted[name] = write_and_read(rows.groupBy(*rows.columns).agg(F.count("*").alias("n")), "rule-values")
+    return counted
+
+
+def broken_rows(counted: dict[str, DataFrame], rules: list[dict], keys: dict[str, list[str]] | None = None) -> DataFrame:
+    """Rows that break a rule, as ``(table, rule, kind, key, n)``, from :func:`count_rule_values`'s result."""
+    out = []
+    for r in rules:
+        rows, columns = counted[r["table"]], r.get("columns") or []
+        filled = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns], F.lit(True))
+        if r["kind"] in ("primary_key", "unique"):
+            repeated = rows.groupBy(*columns).agg(F.sum("n").alias("held")).where("held > 1").drop("held")
+            bad = rows.where(filled).join(repeated, columns, "left_semi")
+            if r["kind"] == "primary_key":
+                bad = bad.union(rows.where(~filled).select(*bad.columns))
+        elif r["kind"] == "foreign_key":
+            known = counted[r["ref_table"]].select(*[F.col(there).alias(here) for there, here in zip(r["ref_columns"], columns)])
+            bad = rows.where(filled).join(known.distinct(), columns, "left_anti")
+        elif r["kind"] == "check":
+            bad = rows.where(F.col(f"breaks_{r['name']}"))
+        else:
+            raise ValueError(f"unknown rule kind {r['kind']!r}")
+        shown = (keys or {}).get(r["table"]) or columns or [c for c in rows.columns if c != "n" and not c.startswith("breaks_")]
+        out.append(bad.groupBy(*shown).agg(F.sum("n").alias("n")).select(
+            F.lit(r["table"]).alias("table"), F.lit(r["name"]).alias("rule"), F.lit(r["kind"]).alias("kind"),
+            F.to_json(F.struct(*shown)).alias("key"), "n"))
+    return reduce(DataFrame.unionByName, out)
+
+
+def validate_constraints(tables: dict[str, DataFrame], rules: list[dict],
+                         keys: dict[str, list[str]] | None = None) -> DataFrame:
     """Rows that break declared rules, as ``(table, rule, kind, key, n)``.
 
     Each rule is a dict with ``table``, ``name`` and ``kind``: ``primary_key``
     or ``unique`` (``columns``), ``foreign_key`` (``columns``, ``ref_table``,
     ``ref_columns``; composite keys allowed) or ``check`` (``condition``, a SQL
     predicate). As in SQL a null passes checks, foreign keys and uniqueness
-    (primary keys also reject nulls). ``key`` holds the offending values as a
-    JSON object and ``n`` the number of rows holding them.
+    (primary keys also reject nulls). ``key`` holds the offending rows' values
+    as a JSON object, in the table's columns of ``keys`` or else in those of
+    the rule, and ``n`` the number of rows holding them.
     """
-    out = []
-    for r in rules:
-        t = tables[r["table"]]
-        kind = r["kind"]
-        if kind in ("primary_key", "unique"):
-            cols = r["columns"]
-            g = t.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-            nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-            bad = g.where(nonnull & (F.col("n") > 1))
-            if kind == "primary_key":
-                bad = bad.unionByName(g.where(~nonnull))
-        elif kind == "foreign_key":
-            cols, ref = r["columns"], tables[r["ref_table"]].select(
-                *[F.col(rc).alias(c) for rc, c in zip(r["ref_columns"], r["columns"])]).distinct()
-            nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-            bad = (t.where(nonnull).join(ref, cols, "left_anti")
-                   .groupBy(*cols).agg(F.count(F.lit(1)).alias("n")))
-        elif kind == "check":
-            cols = r.get("columns") or t.columns
-            cond = F.expr(r["condition"])
-            bad = t.where(~F.coalesce(cond, F.lit(True))).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-        else:
-            raise ValueError(f"unknown rule kind {kind!r}")
-        out.append(bad.select(F.lit(r["table"]).alias("table"), F.lit(r["name"]).alias("rule"),
-                              F.lit(kind).alias("kind"), F.to_json(F.struct(*cols)).alias("key"), "n"))
-    return reduce(DataFrame.unionByName, out)
+    return broken_rows(count_rule_values(tables, rules, keys), rules, keys)
+
+
+def rule_summary(counted: dict[str, DataFrame], broken: DataFrame, rules: list[dict]) -> DataFrame:
+    """For every rule, also unbroken ones, the rows of its table (``checked``) and those that break it (``broken``)."""
+    totals = []
+    for name in dict.fromkeys(r["table"] for r in rules):
+        names = F.array(*[F.lit(r["name"]) for r in rules if r["table"] == name])
+        totals.append(counted[name].agg(F.coalesce(F.sum("n"), F.lit(0)).alias("checked")).select(
+            F.lit(name).alias("table"), F.explode(names).alias("rule"), "checked"))
+    held = broken.groupBy("table", "rule").agg(F.sum("n").alias("broken"))
+    return reduce(DataFrame.unionByName, totals).join(held, ["table", "rule"], "left").select(
+        F.col("table").alias("table_name"), "rule", "checked", F.coalesce("broken", F.lit(0)).cast("bigint").alias("broken"))
+
+
+# What tells the rows of each experiment table apart, and the rules that its rows must keep.
+EXPERIMENT_KEYS = {
+    "subjects": ["subject"], "sessions": ["session_id"], "data_assets": ["asset_id"],
+    "epochs": ["session_id", "start_time", "stop_time"], "electrode_groups": ["session_id", "name"],
+    "electrodes": ["session_id", "group_name", "channel_index"],
+}
+_OF_SESSION = {"name": "session", "kind": "foreign_key", "columns": ["session_id"], "ref_table": "sessions",
+               "ref_columns": ["session_id"]}
+EXPERIMENT_RULES = [
+    {"table": "subjects", "name": "sex", "kind": "check", "columns": ["sex"], "condition": "nullif(sex, '') in ('M', 'F', 'U')"},
+    {"table": "sessions", "name": "subject", "kind": "foreign_key", "columns": ["subject"], "ref_table": "subjects",
+     "ref_columns": ["subject"]},
+    *({"table": name, "name": "key", "kind": "unique", "columns": EXPERIMENT_KEYS[name]}
+      for name in ("data_assets", "epochs", "electrode_groups", "electrodes")),
+    {"table": "epochs", **_OF_SESSION},
+    {"table": "electrode_groups", **_OF_SESSION},
+    {"table": "electrode_groups", "name": "name", "kind": "check", "columns": ["name"], "condition": "lower(name) like 'probe%'"},
+    {"table": "electrodes", "name": "channel", "kind": "check", "columns": ["channel_index"], "condition": "channel_index > 0"},
+    {"table": "electrodes", "name": "group", "kind": "foreign_key", "columns": ["session_id", "group_name"],
+     "ref_table": "electrode_groups", "ref_columns": ["session_id", "name"]},
+]

@@ -98,7 +98,8 @@ def session_status(sessions: DataFrame, acq_index: DataFrame, raw_pick: DataFram
     """One row per ephys session: acquisition id, raw and surface asset ids and 0/1 flags.
 
     The session's ``subject`` and ``session_date`` follow the status columns,
-    so that incremental refreshes can replace whole recording days.
+    so that incremental refreshes can replace whole recording days, then its
+    id in the registry (``registered_id``).
     """
     acq = acq_index.select("subject", "session_date", "idx", F.col("acquisition_id"))
     s = sessions.where("is_ephys").select(F.col("session_id").alias("sid"), "subject", "session_date", "idx")
@@ -123,10 +124,24 @@ def session_status(sessions: DataFrame, acq_index: DataFrame, raw_pick: DataFram
         F.col("is_surface_channels_sorted").cast("int").alias("is_surface_channels_sorted"),
         flag("is_annotated"), flag("is_dlc_eye"), flag("is_facemap"), flag("is_gamma_encoding"),
         flag("is_LPFaceParts"), flag("is_session_json"), flag("is_rig_json"),
-        F.col("subject"), F.col("session_date"),
+        F.col("subject"), F.col("session_date"), F.col("sid").alias("registered_id"),
     )
 
 
+def status_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """One row per session and status column whose value differs between two status tables of one registry.
+
+    Values are given as text; null equals null only.
+    """
+    side = lambda status, name: status.select(
+        F.col("registered_id").alias("session_id"), F.struct(*STATUS_COLUMNS).alias(name))
+    values = F.explode(F.array(*[F.struct(
+        F.lit(c).alias("field"), F.col(f"old.{c}").cast("string").alias("old_value"),
+        F.col(f"new.{c}").cast("string").alias("new_value")) for c in STATUS_COLUMNS]))
+    return side(new, "new").join(side(old, "old"), "session_id").select("session_id", values.alias("v")).select(
+        "session_id", "v.*").where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def order_status(status: DataFrame) -> DataFrame:
     """Newest date first, then by acquisition id, as the status table is written."""
     return status.orderBy(F.col("date").desc(), F.col("session_id")).select(*STATUS_COLUMNS)

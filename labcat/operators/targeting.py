@@ -31,3 +31,29 @@ def probe_insertions(sessions: DataFrame, targeting: DataFrame, cfg: CatalogConf
         "day", "implant", drawing.alias("drawing_id"),
         F.when(F.col("p").isNull(), F.lit("no_targeting"))
         .when(drawing.isNull(), F.lit("unknown_implant")).alias("reason"))
+
+
+def probe_status(sessions: DataFrame, insertions: DataFrame, options: DataFrame, raw_files: DataFrame,
+                 sorted_files: DataFrame, annotated: DataFrame) -> DataFrame:
+    """Every ephys session's probes A to F: hole, whether to skip, and whether recorded, sorted and annotated.
+
+    ``raw_files`` and ``sorted_files`` are names of files by session_id, and
+    ``annotated`` holds probe letters by session_id. What is not known of a
+    probe is false, its hole null.
+    """
+    letters = F.array(*[F.lit(x) for x in LETTERS])
+
+    def marks(rows: DataFrame, kind: str, test) -> DataFrame:
+        return rows.select("session_id", F.explode(F.filter(letters, test)).alias("probe"), F.lit(kind).alias("kind"))
+
+    recorded = lambda letter: F.col("name").contains(F.concat(F.lit("Probe"), letter, F.lit("-AP")))
+    found = (marks(options.where("option = 'probe_letters_to_skip'"), "skip", lambda x: F.col("value").contains(x))
+             .union(marks(raw_files.where(F.col("name").endswith(".zarr")), "recorded", recorded))
+             .union(marks(sorted_files, "sorted", recorded))
+             .union(annotated.select("session_id", "probe", F.lit("annotated"))))
+    flags = {"to_skip": "skip", "is_recorded": "recorded", "is_sorted": "sorted", "is_annotated": "annotated"}
+    flags_of = found.groupBy("session_id", "probe").agg(*[F.bool_or(F.col("kind") == kind).alias(c) for c, kind in flags.items()])
+    holes = insertions.where("letter is not null").select("session_id", F.col("letter").alias("probe"), "hole")
+    return (sessions.where("is_ephys").select("session_id", F.explode(letters).alias("probe"))
+            .join(holes, ["session_id", "probe"], "left").join(flags_of, ["session_id", "probe"], "left")
+            .select("session_id", "probe", "hole", *[F.coalesce(c, F.lit(False)).alias(c) for c in flags]))

@@ -21,8 +21,8 @@ def _in_sources(cfg: CatalogConfig):
     return F.col("file").startswith(cfg.training_prefix) | F.col("file").startswith(cfg.training_nsb_prefix)
 
 
-def training_session_list(present: DataFrame, headers: DataFrame,
-                          cfg: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
+def training_session_list(present: DataFrame, headers: DataFrame, cfg: CatalogConfig = DEFAULT_CONFIG,
+                          extra: tuple[str, ...] = ()) -> DataFrame:
     """Training sessions from the per-subject sheets of both workbook sources.
 
     A subject with a sheet in the second source loses all its first-source
@@ -30,7 +30,8 @@ def training_session_list(present: DataFrame, headers: DataFrame,
     time are dropped. The start column is the sheet's leftmost column whose
     name holds ``start`` and ``date`` or ``time``. ``present`` holds the
     normalized cells that exist (see ``present_cells``) and ``headers`` the
-    winning columns.
+    winning columns. The sheets' columns named in ``extra`` follow, '' where
+    a sheet lacks them.
     """
     subj = present.where(_in_sources(cfg) & F.col("sheet").rlike(r"^\d+$")).withColumn("nsb", _source_flag(cfg))
     start_cols = (headers.where(F.col("column").contains("start")
@@ -41,7 +42,8 @@ def training_session_list(present: DataFrame, headers: DataFrame,
             .agg(F.max(F.when(F.col("column") == F.col("start_col"), F.col("value"))).alias("start"),
                  F.coalesce(F.max(F.when(F.col("column") == "rig_name", F.col("value"))), F.lit("")).alias("rig_name"),
                  F.coalesce(F.max(F.when(F.col("column") == "task_version", F.col("value"))), F.lit("")).alias("task_version"),
-                 F.max(F.when(F.col("column") == "ignore", F.col("value"))).alias("ignore")))
+                 F.max(F.when(F.col("column") == "ignore", F.col("value"))).alias("ignore"),
+                 *[F.coalesce(F.max(F.when(F.col("column") == c, F.col("value"))), F.lit("")).alias(c) for c in extra]))
     nsb_subjects = (headers.where(F.col("file").startswith(cfg.training_nsb_prefix))
                     .select("sheet").where(F.col("sheet").rlike(r"^\d+$"))
                     .distinct().withColumn("in_nsb", F.lit(True)))
@@ -54,7 +56,24 @@ def training_session_list(present: DataFrame, headers: DataFrame,
             .withColumn("start_time", start_time)
             .where(F.col("start_time").isNotNull())
             .select(F.col("sheet").try_cast("bigint").alias("subject"), "nsb", "file", "row_id", "start_time",
-                    F.to_date("start_time").alias("session_date"), "rig_name", "task_version"))
+                    F.to_date("start_time").alias("session_date"), "rig_name", "task_version", *extra))
+
+
+def stage_progress(sessions: DataFrame) -> DataFrame:
+    """Each subject's training stages: unbroken runs of sessions with one task version.
+
+    ``sessions`` are :func:`training_session_list`'s with ``pass`` and
+    ``dprime_same_modality``. A return to an earlier version is a new stage.
+    Performance that isn't a plain decimal number is left out of the mean.
+    """
+    in_order = Window.partitionBy("subject").orderBy("start_time", "file", "row_id")
+    begins = F.coalesce(F.col("task_version") != F.lag("task_version").over(in_order), F.lit(True)).cast("int")
+    numbered = sessions.withColumn("begins", begins).withColumn("stage", F.sum("begins").over(in_order).cast("int"))
+    dprime = F.when(F.col("dprime_same_modality").rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"),
+                    F.col("dprime_same_modality")).cast("double")
+    return numbered.groupBy("subject", "stage", "task_version").agg(
+        F.min("session_date").alias("first_date"), F.max("session_date").alias("last_date"), F.count("*").alias("sessions"),
+        F.count_if(F.col("pass") == "1").alias("passed"), F.avg(dprime).alias("mean_dprime"))
 
 
 def compare_training_sessions(new: DataFrame, old: DataFrame) -> DataFrame:

@@ -40,11 +40,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 class Catalog:
     def __init__(self, spark: SparkSession, root: str, cfg: CatalogConfig = DEFAULT_CONFIG,
                  data_assets: DataFrame | None = None, session_days: DataFrame | None = None,
-                 registry: DataFrame | None = None):
+                 registry: DataFrame | None = None, tables: Tables | None = None):
         self.spark = spark
         self.root = root
         self.cfg = cfg
-        self.t = Tables(spark, root)
+        self.t = tables or Tables(spark, root)
         self._assets_override = data_assets
         self._session_days = session_days
         self._registry = registry

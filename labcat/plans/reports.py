@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,17 @@ from labcat.operators import assets as A
 from labcat.operators import components as CO
 from labcat.operators import jobs as J
 from labcat.operators import lineage as L
+from labcat.operators import reclaim as RE
 from labcat.operators import records as RC
 from labcat.operators import registry as R
 from labcat.operators import reports as RP
+from labcat.operators import status as ST
 from labcat.operators import targeting as TG
+from labcat.operators import training as TR
 from labcat.plans.context import Catalog, materialize
 from labcat.session import scratch_path
 from labcat.sources import exports as EX
-from labcat.sources.published import publish
+from labcat.sources.published import publish, publish_table
 
 CACHE_VERSION = "0.0.210"
 
@@ -120,6 +125,59 @@ def session_processing_latency(spark: SparkSession, root: str) -> DataFrame:
     return RP.processing_latency(ephys, c.t.process_catalog)
 
 
+def experiment_schema_check(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Checks the experiment tables against their declared rules and publishes the rows that break one."""
+    c = Catalog(spark, root)
+    tables = {"subjects": c.roster, "sessions": c.registry, "data_assets": c.data_assets, "epochs": c.t.session_epochs,
+              "electrode_groups": c.t.electrode_groups, "electrodes": c.t.electrodes}
+    counted = RC.count_rule_values(tables, RC.EXPERIMENT_RULES, RC.EXPERIMENT_KEYS)
+    broken = publish_table(RC.broken_rows(counted, RC.EXPERIMENT_RULES, RC.EXPERIMENT_KEYS),
+                           output or scratch_path(spark, "broken-rules"))
+    return RC.rule_summary(counted, broken, RC.EXPERIMENT_RULES)
+
+
+def training_stage_progress(spark: SparkSession, root: str) -> DataFrame:
+    """How many sessions each training stage took a subject, how many it passed and how well it did."""
+    c = Catalog(spark, root)
+    sessions = TR.training_session_list(c.present_cells, c.sheet_headers, c.cfg, ("pass", "dprime_same_modality"))
+    return TR.stage_progress(sessions)
+
+
+def probe_status_table(spark: SparkSession, root: str) -> DataFrame:
+    """The processing status of every ephys session's probes."""
+    c = Catalog(spark, root)
+    folders = c.sorted_pick.select("session_id", "asset_id").join(c.keyed.select("asset_id", "result_root"), "asset_id").select(
+        "session_id", F.concat("result_root", F.lit("/postprocessed")).alias("parent"))
+    outputs = c.t.object_listing.where(F.col("parent").endswith("/postprocessed") & F.col("name").contains("-AP"))
+    first = c.acq_index.where("idx = 0").select("subject", "session_date", "acquisition_id")
+    annotated = (c.registry.select("session_id", "subject", "session_date").join(first, ["subject", "session_date"])
+                 .join(c.t.annotations, "acquisition_id").select("session_id", "probe"))
+    return TG.probe_status(c.registry, TG.probe_insertions(c.registry, c.t.probe_targeting, c.cfg),
+                           R.session_options(c.registry), c.raw_listing, folders.join(outputs, "parent"), annotated)
+
+
+def session_status_changes(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """What changed in the status table since a UTC moment, for better or worse."""
+    now = Catalog(spark, root)
+    then = Catalog(spark, root, registry=now.registry, tables=now.t.until(since))
+    return ST.status_changes(now.status, then.status)
+
+
+def storage_reclaim_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Superseded assets that can be deleted, and the bytes that this frees."""
+    c = Catalog(spark, root)
+    columns = ["session_id", "kind", "asset_id", "created"]
+    together = lambda raw, sorting, process: (
+        raw.withColumn("kind", F.lit("raw")).select(*columns).union(sorting.withColumn("kind", F.lit("sorting")).select(*columns))
+        .union(process.withColumnRenamed("process", "kind").select(*columns)))
+    candidates = together(c.matches.where("is_raw"), A.sorting_candidates(c.matches, c.cfg.sorter),
+                          A.process_candidates(c.matches, c.cfg.processes))
+    picks = materialize(together(c.raw_pick, c.sorted_pick, c.process_picks), "picks")
+    superseded = materialize(RE.superseded_assets(candidates, picks, c.surface_pick, L.lineage_closure(c.data_assets)), "superseded")
+    roots = c.keyed.select("asset_id", F.when(F.col("is_raw"), F.col("source_root")).otherwise(F.col("result_root")).alias("root"))
+    return RE.freed_bytes(superseded, roots, c.inventory)
+
+
 def session_info_table(spark: SparkSession, root: str, **equals) -> DataFrame:
     """Every registry session with its attributes, flags, training info and cloud location.
 

@@ -6,9 +6,11 @@ happens to contain, and lets Parquet prune columns and push filters down.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS: dict[str, str] = {
     "manifest_entries": (
@@ -87,6 +89,16 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def until(self, moment: dt.datetime) -> Tables:
+        """The tables as they were at a UTC moment: without assets, objects and annotations that came since."""
+        stamp = F.lit(f"{moment:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
+        past = Tables(self.spark, self.root)
+        past._cache = {
+            "data_assets": self.data_assets.where(F.col("created") < int(moment.replace(tzinfo=dt.timezone.utc).timestamp())),
+            "object_listing": self.object_listing.where(F.col("modified") < stamp),
+            "annotations": self.annotations.where(F.col("annotated_at") < stamp)}
+        return past
+
 
 def scan_assets(spark: SparkSession, root: str, subjects: list[int] | None = None,
                 asset_ids: list[str] | None = None) -> DataFrame:
@@ -96,8 +108,6 @@ def scan_assets(spark: SparkSession, root: str, subjects: list[int] | None = Non
     matched on the name's leading ``<platform>_<subject>_`` with prefix
     filters, which Parquet can also push down.
     """
-    from pyspark.sql import functions as F
-
     df = read_table(spark, root, "data_assets")
     if asset_ids is not None:
         df = df.where(F.col("asset_id").isin(list(asset_ids)))
