@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from labcat.operators.training import training_session_list
 from labcat.sources import sheets as S
 
 
@@ -39,3 +40,10 @@ def test_more_cells_go_to_more_tasks(spark, cells, no_broadcast, monkeypatch, tm
     S.write_sheet_tables(normalized, str(tmp_path / "out"))
     written = spark.read.parquet(str(tmp_path / "out"))
     assert written.count() == 2 * 300 * 3 and len(written.inputFiles()) > 2
+
+
+def test_sessions_sort_only_the_cells_they_need(spark, cells, no_broadcast):
+    headers = S.sheet_headers(cells)
+    sessions = training_session_list(S.present_cells(cells, headers), headers)
+    assert "SortMergeJoin [file" not in sessions._jdf.queryExecution().executedPlan().toString()
+    assert sessions.count() == 600 and {r.rig_name for r in sessions.select("rig_name").distinct().collect()} == {"B1"}
