@@ -133,3 +133,12 @@ def test_components_are_consolidated_without_wide_columns(spark, tmp_path):
     back = spark.read.parquet(consolidate_component(files, root, "units", "v1"))
     assert sorted((row.session_id, row.unit, row.depth) for row in back.collect()) == [("1_2024-01-01", 1, 0.5), ("2_2024-01-02", 2, None), ("3 é", 3, None)]
     assert set(back.columns) == {"unit", "depth", "session_id"}
+
+
+def test_session_folders_as_spark_writes_them(spark, tmp_path):
+    """Made-up sessions in partition folders are read like those in files of their own."""
+    root = str(tmp_path)
+    rows = spark.createDataFrame([("700001_2024-01-02", 1), ("700002_2024-01-03", 2)], "session string, n int")
+    rows.write.partitionBy("session").parquet(f"{root}/v1/epochs")
+    assert {tuple(r) for r in read_component(spark, root, "epochs", "v1").select("session_id", "n").collect()} == {
+        ("700001_2024-01-02", 1), ("700002_2024-01-03", 2)}
